@@ -85,3 +85,44 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
     for f in keyed[1:]:
         out = out.join(f, "__one", "left")
     return out.drop("__one")
+
+
+def consecutive_ids(df: DataFrame, order: Sequence[str], start, name: str = "id") -> DataFrame:
+    """Number rows 1, 2, 3, ... in ``order`` and add ``start`` (a Column or int).
+
+    The rows are range-partitioned by the order (a distributed sort), each
+    partition is counted, the small per-partition counts give each partition's
+    offset, and rows are numbered within their partition. No single task ever
+    sees more than its own range of rows.
+    """
+    sorted_rows = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    counts = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
+    offsets = counts.withColumn(
+        "__offset",
+        F.sum("__cnt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+    ).select("__pid", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
+    within = Window.partitionBy("__pid").orderBy(*order)
+    numbered = sorted_rows.withColumn("__rn", F.row_number().over(within)).join(offsets, "__pid")
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    return numbered.withColumn(name, (start_col + F.col("__offset") + F.col("__rn")).cast("bigint")).drop(
+        "__pid", "__rn", "__offset"
+    )
+
+
+def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
+    """Join on ``keys`` where NULL equals NULL (so a NULL key is a value of its own).
+
+    For inner, left, full and outer joins the key columns are coalesced into
+    one; semi and anti joins return only the left columns.
+    """
+    renamed = right.select(*[F.col(c).alias(f"__r_{c}") if c in keys else F.col(c) for c in right.columns])
+    cond = None
+    for k in keys:
+        c = left[k].eqNullSafe(renamed[f"__r_{k}"])
+        cond = c if cond is None else cond & c
+    joined = left.join(renamed, cond, how)
+    if how in ("left_semi", "semi", "leftsemi", "left_anti", "anti", "leftanti"):
+        return joined
+    others = [c for c in joined.columns if c not in keys and not c.startswith("__r_")]
+    key_cols = [F.coalesce(left[k], renamed[f"__r_{k}"]).alias(k) for k in keys]
+    return joined.select(*key_cols, *others)

@@ -9,20 +9,31 @@ them in a fresh folder under the session's shared scratch location.
 
 from __future__ import annotations
 
+import datetime as dt
+import os
+
 from pyspark.sql import DataFrame, SparkSession
 
-from skymart.operators import gold, profiling, quality, silver
+from skymart.operators import gold, profiling, quality, silver, warehouse
+from skymart.operators.collection import collection_stats as _collection_stats
+from skymart.operators.collection import query_gold as _query_gold
+from skymart.operators.collection import zip_to_city as _zip_to_city
 from skymart.operators.ingest import extract_listings as _extract, filter_search_scope as _scope
 from skymart.operators.ingest import new_items as _new_items
 from skymart.plans import questions as Q
-from skymart.plans import reports, serving
+from skymart.plans import jobs, reports, serving
 from skymart.plans import weather as W
-from skymart.session import table
+from skymart.session import new_run_dir, table
+from skymart.sources import archive, bronze, landing
 from skymart.sources.listing_csv import parse_listing_lines, parse_ragged_listing_lines
 from skymart.sources.payloads import read_listing_payloads
 from skymart.sources.weather_export import parse_export_lines
 
 
+# Fixed load time of the example loads, so reruns are reproducible.
+LOADED_AT = dt.datetime(2025, 12, 31, 0, 0, 0)
+
+
 # Shared inputs.
 
 
@@ -352,3 +363,113 @@ def read_listings_csv(spark, root):
 
 def read_ragged_csv(spark, root):
     return parse_ragged_listing_lines(table(spark, root, "listing_csv_lines"))
+
+
+def collection_stats(spark, root):
+    return _collection_stats(_bronze(spark, root))
+
+
+def zip_to_city(spark, root):
+    return _zip_to_city(gold.dim_location(_silver_listings(spark, root)), table(spark, root, "postal_prefixes"))
+
+
+# Keyed warehouse.
+
+
+def assign_location_keys(spark, root):
+    return warehouse.assign_location_keys(table(spark, root, "location_keys"), gold.dim_location(_silver_listings(spark, root)))
+
+
+def dim_calendar(spark, root):
+    return warehouse.dim_calendar(_fact(spark, root), days=365)
+
+
+def resolve_dimension_keys(spark, root):
+    s_l = _silver_listings(spark, root)
+    locations = warehouse.assign_location_keys(table(spark, root, "location_keys"), gold.dim_location(s_l))
+    return warehouse.resolve_dimension_keys(
+        gold.fact_listings(s_l), locations, gold.dim_product(s_l), gold.dim_condition(s_l), gold.dim_buying_option(s_l)
+    )
+
+
+def warehouse_sanity(spark, root):
+    s_w = _silver_weather(spark, root)
+    return warehouse.warehouse_sanity(_fact(spark, root), W.daily_weather(s_w), gold.dim_city(s_w))
+
+
+def load_surrogate_star(spark, root):
+    run = new_run_dir(spark, "surrogate-star")
+    return warehouse.load_surrogate_star(
+        spark, run, table(spark, root, "location_keys"), _silver_listings(spark, root), W.daily_weather(_silver_weather(spark, root))
+    )
+
+
+# Jobs and sinks.
+
+
+def _stored_silver(spark, root, run: str):
+    """Write silver listings and weather once under ``run`` and read them back."""
+    s_l, s_w = os.path.join(run, "silver_listings"), os.path.join(run, "silver_weather")
+    _silver_listings(spark, root).write.mode("overwrite").parquet(s_l)
+    _silver_weather(spark, root).write.mode("overwrite").parquet(s_w)
+    return spark.read.parquet(s_l), spark.read.parquet(s_w)
+
+
+def rebuild_gold(spark, root):
+    run = new_run_dir(spark, "rebuild-gold")
+    s_l, s_w = _stored_silver(spark, root, run)
+    return jobs.rebuild_gold(spark, s_l, s_w, os.path.join(run, "gold"))
+
+
+def export_query_results(spark, root):
+    run = new_run_dir(spark, "export")
+    fact_path = os.path.join(run, "fact_listings")
+    _fact(spark, root).write.mode("overwrite").parquet(fact_path)
+    return jobs.export_query_results(spark, spark.read.parquet(fact_path), os.path.join(run, "results"))
+
+
+def publish_serving_views(spark, root):
+    run = new_run_dir(spark, "serving")
+    return serving.publish_for_audience(spark, _fact(spark, root), _silver_weather(spark, root), run)
+
+
+def write_landing_batch(spark, root):
+    run = new_run_dir(spark, "landing")
+    return landing.write_landing_batch(_export_rows(spark, root), os.path.join(run, "landing"), "v1")
+
+
+def archive_weather(spark, root):
+    run = new_run_dir(spark, "archive")
+    path = os.path.join(run, "archive")
+    archive.append_weather_archive(spark, _export_rows(spark, root), path, LOADED_AT)
+    return archive.scan_weather_archive(spark, path)
+
+
+def append_bronze_weather(spark, root):
+    run = new_run_dir(spark, "bronze-weather")
+    path = os.path.join(run, "bronze_weather")
+    bronze.append_bronze_weather(_export_rows(spark, root), path, "v1", LOADED_AT)
+    return bronze.read_bronze(spark, path)
+
+
+# SQL over gold.
+
+
+EXAMPLE_GOLD_QUERY = """
+SELECT f.product_type, d.state_code, count(*) AS listings, avg(f.price) AS avg_price
+FROM fact_listings f JOIN dim_location d ON f.location_name = d.location_name
+GROUP BY f.product_type, d.state_code
+"""
+
+# A check that must return no rows: cleaned prices are always positive.
+EXAMPLE_CHECK_QUERY = "SELECT item_id, price FROM fact_listings WHERE price <= 0"
+
+
+def query_gold(spark, root):
+    return _query_gold(spark, _gold_tables(spark, root), EXAMPLE_GOLD_QUERY)
+
+
+def custom_sql_check(spark, root):
+    for name, df in _gold_tables(spark, root).items():
+        df.createOrReplaceTempView(name)
+    return quality.check_sql(spark, "positive_price", EXAMPLE_CHECK_QUERY, table_name="fact_listings")
