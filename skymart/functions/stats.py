@@ -7,6 +7,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from skymart.session import scratch_root
+
 
 def first_per_key(
     df: DataFrame, keys: Sequence[str], order: Sequence[Column], largest: bool = False
@@ -90,12 +92,15 @@ def combine_single_rows(*frames: DataFrame) -> DataFrame:
 def consecutive_ids(df: DataFrame, order: Sequence[str], start, name: str = "id") -> DataFrame:
     """Number rows 1, 2, 3, ... in ``order`` and add ``start`` (a Column or int).
 
-    The rows are range-partitioned by the order (a distributed sort), each
-    partition is counted, the small per-partition counts give each partition's
-    offset, and rows are numbered within their partition. No single task ever
-    sees more than its own range of rows.
+    The rows are range-partitioned by the order (a distributed sort) and
+    tagged with their partition, then checkpointed so the tag is fixed (the
+    partitioning of an unmaterialised plan may differ between the two uses
+    below). Each partition is counted, the small per-partition counts give each
+    partition's offset, and rows are numbered within their partition. No
+    single task ever sees more than its own range of rows.
     """
-    sorted_rows = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id())
+    scratch_root(df.sparkSession)
+    sorted_rows = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
     counts = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
     offsets = counts.withColumn(
         "__offset",
