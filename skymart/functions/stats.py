@@ -75,18 +75,18 @@ def share_of_total(value: str, by: Sequence[str]) -> Column:
     return F.lit(100.0) * F.col(value) / F.sum(value).over(w)
 
 
-def combine_single_rows(*frames: DataFrame) -> DataFrame:
-    """Add the columns of one-row aggregates to every row of the first frame.
+def combine_single_rows(first: DataFrame, *one_row: DataFrame) -> DataFrame:
+    """Add the columns of one-row aggregates to every row of ``first``.
 
-    All frames after the first must be global aggregates (exactly one row);
-    they are joined on a constant key, so the row count of the first frame is
-    kept. Used to put several single-row results side by side.
+    Each one-row frame becomes a scalar subquery returning a struct, which
+    Spark computes once and passes to the tasks as a value, so no join (and no
+    nested-loop plan) is involved. An empty frame gives NULL columns.
     """
-    keyed = [f.withColumn("__one", F.lit(1)) for f in frames]
-    out = keyed[0]
-    for f in keyed[1:]:
-        out = out.join(f, "__one", "left")
-    return out.drop("__one")
+    out = first
+    for frame in one_row:
+        packed = frame.select(F.struct(*frame.columns).alias("__s")).scalar()
+        out = out.select("*", *[packed.getField(c).alias(c) for c in frame.columns])
+    return out
 
 
 def consecutive_ids(df: DataFrame, order: Sequence[str], start, name: str = "id") -> DataFrame:

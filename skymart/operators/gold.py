@@ -33,27 +33,42 @@ FACT_LISTING_COLUMNS = [
 ]
 
 
-def fact_listings(silver: DataFrame) -> DataFrame:
-    """Priced silver listings with the cleaned fields under their dimension names."""
+# Fact column -> the silver column it comes from.
+FACT_SOURCES = {
+    "item_id": "item_id",
+    "date_key": "collection_date",
+    "product_type": "product_type_cleaned",
+    "location_name": "item_location_cleaned",
+    "seller_feedback_score": "seller_feedback_score_cleaned",
+    "marketplace_id": "marketplace_id_cleaned",
+    "currency_code": "currency_cleaned",
+    "condition_name": "condition_cleaned",
+    "buying_option": "buying_options_cleaned",
+    "price": "price_cleaned",
+    "shipping_cost": "shipping_cost_cleaned",
+    "free_shipping": "free_shipping_cleaned",
+    "title_length": "title_length_cleaned",
+    "collection_timestamp": "collection_timestamp",
+    "weather_category": "weather_category_cleaned",
+    "seller_location": "seller_location_cleaned",
+    "seller_feedback_percentage": "seller_feedback_percentage_cleaned",
+    "timezone": "timezone",
+}
+
+
+def silver_columns_for(fact_columns) -> list[str]:
+    """Silver columns needed to build the given fact columns (price for the filter)."""
+    return list(dict.fromkeys([FACT_SOURCES[c] for c in fact_columns] + ["price_cleaned"]))
+
+
+def fact_listings(silver: DataFrame, columns=None) -> DataFrame:
+    """Priced silver listings with the cleaned fields under their dimension names.
+
+    ``columns`` (fact column names) keeps only those, in fact column order.
+    """
+    wanted = FACT_LISTING_COLUMNS if columns is None else [c for c in FACT_LISTING_COLUMNS if c in set(columns)]
     return silver.where(F.col("price_cleaned").isNotNull()).select(
-        "item_id",
-        F.col("collection_date").alias("date_key"),
-        F.col("product_type_cleaned").alias("product_type"),
-        F.col("item_location_cleaned").alias("location_name"),
-        F.col("seller_feedback_score_cleaned").alias("seller_feedback_score"),
-        F.col("marketplace_id_cleaned").alias("marketplace_id"),
-        F.col("currency_cleaned").alias("currency_code"),
-        F.col("condition_cleaned").alias("condition_name"),
-        F.col("buying_options_cleaned").alias("buying_option"),
-        F.col("price_cleaned").alias("price"),
-        F.col("shipping_cost_cleaned").alias("shipping_cost"),
-        F.col("free_shipping_cleaned").alias("free_shipping"),
-        F.col("title_length_cleaned").alias("title_length"),
-        "collection_timestamp",
-        F.col("weather_category_cleaned").alias("weather_category"),
-        F.col("seller_location_cleaned").alias("seller_location"),
-        F.col("seller_feedback_percentage_cleaned").alias("seller_feedback_percentage"),
-        "timezone",
+        *[F.col(FACT_SOURCES[c]).alias(c) for c in wanted]
     )
 
 

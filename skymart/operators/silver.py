@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -110,9 +112,21 @@ def cleaned_listing_columns(df: DataFrame) -> DataFrame:
     )
 
 
-def clean_listings(bronze: DataFrame) -> DataFrame:
-    """Silver listings: valid rows, one current row per key, cleaned copies of each field."""
-    return cleaned_listing_columns(latest_per_listing_key(keep_valid_listings(bronze)))
+def clean_listings(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
+    """Silver listings: valid rows, one current row per key, cleaned copies of each field.
+
+    Cleaning is row by row and leaves the key and the load order unchanged, so
+    it runs before the deduplication. With ``columns`` (silver column names)
+    only those are kept; the scan then reads only the bronze columns they need,
+    because the per-key pick carries nothing else.
+    """
+    cleaned = cleaned_listing_columns(keep_valid_listings(bronze))
+    wanted = SILVER_LISTING_COLUMNS if columns is None else [c for c in SILVER_LISTING_COLUMNS if c in set(columns)]
+    needed = list(dict.fromkeys([*LISTING_KEY, "loaded_at", "ingest_id", *wanted]))
+    picked = first_per_key(
+        cleaned.select(*needed), LISTING_KEY, [F.col("loaded_at"), -F.col("ingest_id")], largest=True
+    )
+    return picked.select(*[c for c in SILVER_LISTING_COLUMNS if c in wanted or c in LISTING_KEY])
 
 
 def clean_weather_rows(bronze: DataFrame) -> DataFrame:

@@ -34,6 +34,17 @@ from skymart.sources.weather_export import parse_export_lines
 LOADED_AT = dt.datetime(2025, 12, 31, 0, 0, 0)
 
 
+# Fact columns each family of questions reads.
+IMPACT = ("date_key", "weather_category", "item_id", "price")
+PRICING = ("product_type", "weather_category", "price")
+SELLERS = ("seller_feedback_score", "seller_feedback_percentage", "weather_category", "item_id", "price")
+ZIPS = ("weather_category", "location_name", "price")
+SERVING = (
+    "item_id", "date_key", "collection_timestamp", "product_type", "location_name", "price", "shipping_cost",
+    "free_shipping", "seller_location", "seller_feedback_percentage", "weather_category",
+)
+
+
 # Shared inputs.
 
 
@@ -41,12 +52,16 @@ def _bronze(spark: SparkSession, root: str) -> DataFrame:
     return table(spark, root, "listing_snapshots")
 
 
-def _silver_listings(spark: SparkSession, root: str) -> DataFrame:
-    return silver.clean_listings(_bronze(spark, root))
+def _silver_listings(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """Silver listings; naming the needed silver columns lets the scan prune the rest."""
+    return silver.clean_listings(_bronze(spark, root), list(columns) or None)
 
 
-def _fact(spark: SparkSession, root: str) -> DataFrame:
-    return gold.fact_listings(_silver_listings(spark, root))
+def _fact(spark: SparkSession, root: str, *columns: str) -> DataFrame:
+    """The listing fact; naming the needed fact columns prunes the bronze scan."""
+    if not columns:
+        return gold.fact_listings(_silver_listings(spark, root))
+    return gold.fact_listings(_silver_listings(spark, root, *gold.silver_columns_for(columns)), list(columns))
 
 
 def _observations(spark: SparkSession, root: str) -> DataFrame:
@@ -101,86 +116,86 @@ def dim_weather_code(spark, root):
 
 
 def dim_product(spark, root):
-    return gold.dim_product(_silver_listings(spark, root))
+    return gold.dim_product(_silver_listings(spark, root, "product_type_cleaned"))
 
 
 def dim_location(spark, root):
-    return gold.dim_location(_silver_listings(spark, root))
+    return gold.dim_location(_silver_listings(spark, root, "item_location_cleaned"))
 
 
 def dim_seller(spark, root):
-    return gold.dim_seller(_silver_listings(spark, root))
+    return gold.dim_seller(_silver_listings(spark, root, "seller_feedback_score_cleaned", "seller_feedback_percentage_cleaned"))
 
 
 def dim_marketplace(spark, root):
-    return gold.dim_marketplace(_silver_listings(spark, root))
+    return gold.dim_marketplace(_silver_listings(spark, root, "marketplace_id_cleaned"))
 
 
 def dim_currency(spark, root):
-    return gold.dim_currency(_silver_listings(spark, root))
+    return gold.dim_currency(_silver_listings(spark, root, "currency_cleaned"))
 
 
 def dim_condition(spark, root):
-    return gold.dim_condition(_silver_listings(spark, root))
+    return gold.dim_condition(_silver_listings(spark, root, "condition_cleaned"))
 
 
 def dim_buying_option(spark, root):
-    return gold.dim_buying_option(_silver_listings(spark, root))
+    return gold.dim_buying_option(_silver_listings(spark, root, "buying_options_cleaned"))
 
 
 # Business questions.
 
 
 def listing_impact(spark, root):
-    return Q.listing_impact(_fact(spark, root))
+    return Q.listing_impact(_fact(spark, root, *IMPACT))
 
 
 def listing_impact_approx(spark, root):
-    return Q.listing_impact(_fact(spark, root), approx=True)
+    return Q.listing_impact(_fact(spark, root, *IMPACT), approx=True)
 
 
 def listing_impact_east_coast(spark, root):
-    return Q.listing_impact_east_coast(_fact(spark, root), table(spark, root, "postal_prefixes"))
+    return Q.listing_impact_east_coast(_fact(spark, root, *IMPACT, "location_name"), table(spark, root, "postal_prefixes"))
 
 
 def pricing_behavior(spark, root):
-    return Q.pricing_behavior(_fact(spark, root))
+    return Q.pricing_behavior(_fact(spark, root, *PRICING))
 
 
 def pricing_behavior_approx(spark, root):
-    return Q.pricing_behavior(_fact(spark, root), approx=True)
+    return Q.pricing_behavior(_fact(spark, root, *PRICING), approx=True)
 
 
 def shipping_choices(spark, root):
-    return Q.shipping_choices(_fact(spark, root))
+    return Q.shipping_choices(_fact(spark, root, "weather_category", "free_shipping", "shipping_cost"))
 
 
 def category_demand(spark, root):
-    return Q.category_demand(_fact(spark, root))
+    return Q.category_demand(_fact(spark, root, *PRICING))
 
 
 def seller_performance(spark, root):
-    return Q.seller_performance(_fact(spark, root))
+    return Q.seller_performance(_fact(spark, root, *SELLERS))
 
 
 def seller_performance_unweighted(spark, root):
-    return Q.seller_performance(_fact(spark, root), weighted=False)
+    return Q.seller_performance(_fact(spark, root, *SELLERS), weighted=False)
 
 
 def listing_quality(spark, root):
-    return Q.listing_quality(_fact(spark, root))
+    return Q.listing_quality(_fact(spark, root, "weather_category", "buying_option", "title_length", "item_id"))
 
 
 def zip_variation(spark, root):
-    return Q.zip_variation(_fact(spark, root))
+    return Q.zip_variation(_fact(spark, root, *ZIPS))
 
 
 def zip_variation_known_prefixes(spark, root):
-    return Q.zip_variation_known_prefixes(_fact(spark, root))
+    return Q.zip_variation_known_prefixes(_fact(spark, root, *ZIPS))
 
 
 def guarded_group_stats(spark, root):
-    return Q.guarded_group_stats(_fact(spark, root), min_rows=5)
+    return Q.guarded_group_stats(_fact(spark, root, *PRICING, "title_length", "shipping_cost"), min_rows=5)
 
 
 # Reports.
@@ -210,7 +225,7 @@ def top_zips_per_bucket(spark, root):
 
 
 def listing_weather_full(spark, root):
-    return serving.listing_weather_full(_fact(spark, root), _silver_weather(spark, root))
+    return serving.listing_weather_full(_fact(spark, root, *SERVING), _silver_weather(spark, root))
 
 
 def listing_kpis_full(spark, root):
@@ -241,7 +256,7 @@ def daily_weather(spark, root):
 
 
 def listings_by_measured_weather(spark, root):
-    return W.listings_by_measured_weather(_fact(spark, root), _silver_weather(spark, root))
+    return W.listings_by_measured_weather(_fact(spark, root, "date_key", "location_name"), _silver_weather(spark, root))
 
 
 def city_temperature(spark, root):
@@ -253,11 +268,11 @@ def latest_observations(spark, root):
 
 
 def overlapping_dates(spark, root):
-    return W.overlapping_dates(_fact(spark, root), _silver_weather(spark, root))
+    return W.overlapping_dates(_fact(spark, root, "date_key"), _silver_weather(spark, root))
 
 
 def join_coverage(spark, root):
-    return W.join_coverage(_fact(spark, root), _silver_weather(spark, root))
+    return W.join_coverage(_fact(spark, root, "date_key"), _silver_weather(spark, root))
 
 
 # Quality checks.
@@ -285,7 +300,7 @@ def check_gold_unique(spark, root):
 
 def check_feedback_range(spark, root):
     return quality.check_range(
-        _fact(spark, root), "seller_feedback_percentage", 0.0, 100.0, "fact_listings", "feedback_percentage_range"
+        _fact(spark, root, "seller_feedback_percentage"), "seller_feedback_percentage", 0.0, 100.0, "fact_listings", "feedback_percentage_range"
     )
 
 
@@ -370,18 +385,20 @@ def collection_stats(spark, root):
 
 
 def zip_to_city(spark, root):
-    return _zip_to_city(gold.dim_location(_silver_listings(spark, root)), table(spark, root, "postal_prefixes"))
+    return _zip_to_city(gold.dim_location(_silver_listings(spark, root, "item_location_cleaned")), table(spark, root, "postal_prefixes"))
 
 
 # Keyed warehouse.
 
 
 def assign_location_keys(spark, root):
-    return warehouse.assign_location_keys(table(spark, root, "location_keys"), gold.dim_location(_silver_listings(spark, root)))
+    return warehouse.assign_location_keys(
+        table(spark, root, "location_keys"), gold.dim_location(_silver_listings(spark, root, "item_location_cleaned"))
+    )
 
 
 def dim_calendar(spark, root):
-    return warehouse.dim_calendar(_fact(spark, root), days=365)
+    return warehouse.dim_calendar(_fact(spark, root, "date_key"), days=365)
 
 
 def resolve_dimension_keys(spark, root):
@@ -394,7 +411,7 @@ def resolve_dimension_keys(spark, root):
 
 def warehouse_sanity(spark, root):
     s_w = _silver_weather(spark, root)
-    return warehouse.warehouse_sanity(_fact(spark, root), W.daily_weather(s_w), gold.dim_city(s_w))
+    return warehouse.warehouse_sanity(_fact(spark, root, "date_key", "location_name"), W.daily_weather(s_w), gold.dim_city(s_w))
 
 
 def load_surrogate_star(spark, root):
@@ -430,7 +447,7 @@ def export_query_results(spark, root):
 
 def publish_serving_views(spark, root):
     run = new_run_dir(spark, "serving")
-    return serving.publish_for_audience(spark, _fact(spark, root), _silver_weather(spark, root), run)
+    return serving.publish_for_audience(spark, _fact(spark, root, *SERVING), _silver_weather(spark, root), run)
 
 
 def write_landing_batch(spark, root):
