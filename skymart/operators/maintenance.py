@@ -78,12 +78,14 @@ def upsert_columns(
 def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
     """Write a table partitioned by ``partition_col``.
 
-    Rows are sorted by the partition column within each task, so a task writes
-    each partition's file once; the data is not reshuffled by partition value,
-    which would put a hot date into a single task.
+    The rows are rebalanced on the partition column first: AQE splits a hot
+    partition value over several tasks and packs small ones together, so the
+    write is neither skewed nor a flood of small files. Within a task rows are
+    sorted by the partition column, so each file is written once.
     """
     (
-        df.sortWithinPartitions(partition_col)
+        rebalance(df, partition_col)
+        .sortWithinPartitions(partition_col)
         .write.mode(mode)
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
@@ -96,6 +98,11 @@ def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
 
 
+def rebalance(df: DataFrame, *cols: str) -> DataFrame:
+    """Spread rows over tasks by ``cols``, letting AQE split skewed values."""
+    return df.hint("rebalance", *cols)
+
+
 def upsert_table(
     spark: SparkSession,
     path: str,
@@ -124,7 +131,8 @@ def upsert_table(
     write_partitioned(merged, staging_path, partition_col)
     staged = spark.read.parquet(staging_path).select(*stored.columns)
     (
-        staged.write.mode("overwrite")
+        rebalance(staged, partition_col)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)

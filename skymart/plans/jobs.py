@@ -9,8 +9,9 @@ from __future__ import annotations
 
 import datetime as dt
 import os
+from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.stats import first_per_key
@@ -44,17 +45,25 @@ def gold_frames(silver_listings: DataFrame | None, silver_weather: DataFrame | N
     return frames
 
 
-def write_gold(spark: SparkSession, frames: dict[str, DataFrame], root: str) -> DataFrame:
-    """Overwrite each gold table in full and report (table_name, row_count)."""
-    out = None
-    for name in [t for t in GOLD_TABLES if t in frames]:
-        path = os.path.join(root, name)
-        frames[name].write.mode("overwrite").parquet(path)
-        one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("row_count")).select(
-            F.lit(name).alias("table_name"), "row_count"
+def write_gold(spark: SparkSession, frames: dict[str, DataFrame], root: str, parallelism: int = 4) -> DataFrame:
+    """Overwrite each gold table in full and report (table_name, row_count).
+
+    The tables are independent, so their writes are submitted from a few
+    threads at once and share the cluster instead of running one after another.
+    Row counts are observed during the writes.
+    """
+    names = [t for t in GOLD_TABLES if t in frames]
+
+    def write(name: str) -> tuple[str, int]:
+        observation = Observation(f"gold_{name}")
+        frames[name].observe(observation, F.count(F.lit(1)).alias("n")).write.mode("overwrite").parquet(
+            os.path.join(root, name)
         )
-        out = one if out is None else out.unionByName(one)
-    return out
+        return name, int(observation.get["n"])
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        counts = dict(pool.map(write, names))
+    return spark.createDataFrame([(n, counts[n]) for n in names], "table_name string, row_count bigint")
 
 
 def read_gold(spark: SparkSession, root: str, names=GOLD_TABLES) -> dict[str, DataFrame]:
@@ -110,19 +119,20 @@ def refresh_listings(
 
     items = extract_listings(read_listing_payloads(pages), search_terms, postal_prefixes)
     first = first_per_key(items, silver.LISTING_KEY, [F.col("page_id"), F.col("item_pos")])
-    bronze.append_bronze_listings(spark, first, bronze_path, loaded_at)
+    new_rows = bronze.numbered_bronze_rows(spark, first, bronze_path, loaded_at)
+    bronze.append_numbered(new_rows, bronze_path)
 
-    stored_bronze = spark.read.parquet(bronze_path)
-    new_rows = stored_bronze.where(F.col("loaded_at") == F.lit(loaded_at).cast("timestamp_ntz")).drop(
-        bronze.LISTING_PARTITION
-    )
-    batch = silver.clean_listings(new_rows)
+    # The cleaned batch is written once; the merge reads it back twice.
+    batch_path = os.path.join(staging_root, "silver_listings_batch")
+    silver.clean_listings(new_rows.drop(bronze.LISTING_PARTITION)).write.mode("overwrite").parquet(batch_path)
+    batch = spark.read.parquet(batch_path)
     order = [F.col("loaded_at"), -F.col("ingest_id")]
     if table_exists(spark, silver_path):
         upsert_table(spark, silver_path, batch, "collection_date", os.path.join(staging_root, "silver_listings"),
                      lambda current, b: merge_by_key(current, b, silver.LISTING_KEY, order))
     else:
-        write_partitioned(silver.clean_listings(stored_bronze.drop(bronze.LISTING_PARTITION)), silver_path, "collection_date")
+        stored_bronze = spark.read.parquet(bronze_path).drop(bronze.LISTING_PARTITION)
+        write_partitioned(silver.clean_listings(stored_bronze), silver_path, "collection_date")
     silver_rows = spark.read.parquet(silver_path).select(*silver.SILVER_LISTING_COLUMNS)
     frames = {k: v for k, v in gold_frames(silver_rows, None).items() if k in LISTING_TABLES}
     write_gold(spark, frames, gold_root)
