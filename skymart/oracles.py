@@ -59,6 +59,7 @@ def oracle_queries() -> dict[str, str]:
         "listing_kpis_masked": serving_sql.LISTING_KPIS_MASKED_SQL,
         "measured_weather_bucket": weather_sql.MEASURED_WEATHER_BUCKET_SQL,
         "measured_bucket_distribution": weather_sql.MEASURED_BUCKET_DISTRIBUTION_SQL,
+        "measured_hazard_counts": weather_sql.MEASURED_HAZARD_COUNTS_SQL,
         "daily_weather": weather_sql.DAILY_WEATHER_SQL,
         "listings_by_measured_weather": weather_sql.LISTINGS_BY_MEASURED_WEATHER_SQL,
         "city_temperature": weather_sql.CITY_TEMPERATURE_SQL,

@@ -61,3 +61,8 @@ SELECT (SELECT CAST(count(*) AS BIGINT) FROM l) AS listing_dates,
   (SELECT CAST(count(*) AS BIGINT) FROM l JOIN w USING (date)) AS overlap_dates,
   coalesce(100.0 * (SELECT count(*) FROM l JOIN w USING (date)) / nullif((SELECT count(*) FROM l), 0), 0.0)
     AS coverage_percent"""
+
+MEASURED_HAZARD_COUNTS_SQL = "WITH" + SILVER_WEATHER_CTE + """
+SELECT CAST(count(*) AS BIGINT) AS hours, CAST(count_if(temperature_2m >= 32) AS BIGINT) AS heat_hours,
+  CAST(count_if(temperature_2m <= -5) AS BIGINT) AS cold_hours, CAST(count_if(rain > 10) AS BIGINT) AS heavy_rain_hours
+FROM silver_weather"""

@@ -251,6 +251,10 @@ def measured_bucket_distribution(spark, root):
     return W.measured_bucket_distribution(_silver_weather(spark, root))
 
 
+def measured_hazard_counts(spark, root):
+    return W.measured_hazard_counts(_silver_weather(spark, root))
+
+
 def daily_weather(spark, root):
     return W.daily_weather(_silver_weather(spark, root))
 

@@ -265,3 +265,22 @@ def test_weather_gate_quarantines_failing_rows(spark):
     assert passing.count() == 1 and quarantined.count() == 3
     with pytest.raises(quality.WeatherValidationError):
         quality.enforce_weather_checks(rows, quarantine=False)
+
+
+def test_localize_collection_time(spark):
+    from skymart.operators.ingest import localize_collection_time
+
+    df = spark.createDataFrame([(dt.datetime(2025, 9, 1, 16, 5, 42, 123456),)], "fetched_at timestamp_ntz")
+    assert localize_collection_time(df).first().fetched_at == dt.datetime(2025, 9, 1, 12, 5, 42)
+
+
+def test_drop_incomplete_and_union(spark):
+    from skymart.operators.ingest import drop_incomplete, union_stations
+
+    raw = spark.createDataFrame([("a", 1), (None, 2)], "`Item Id` string, `Price Usd` int")
+    kept = drop_incomplete(raw, ["item_id", "price_usd"], ["item_id"])
+    assert kept.columns == ["item_id", "price_usd"] and kept.count() == 1
+    assert drop_incomplete(raw, ["missing"], ["item_id"]) is None
+    a = spark.createDataFrame([(1, "x")], "t int, city string")
+    b = spark.createDataFrame([(1,)], "t int")
+    assert union_stations([a, b, a]).count() == 3
