@@ -34,8 +34,9 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
 
     Values are first counted per ``(keys, value)``, which combines map-side, and
     ranks are then found with a running sum over the distinct values of each
-    group. No group's raw rows are ever held in memory together. NULLs (and
-    NaN) are ignored; a group with no value gets no row.
+    group (for a single global group, a distributed running sum). No group's
+    raw rows are ever held in memory together. NULLs (and NaN) are ignored; a
+    group with no value gets no row.
     """
     v = F.col(value)
     counted = (
@@ -43,13 +44,15 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    by_key = Window.partitionBy(*keys) if keys else Window.partitionBy()
-    running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    ranked = (
-        counted.withColumn("__hi", F.sum("__c").over(running))
-        .withColumn("__n", F.sum("__c").over(by_key))
-        .withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
-    )
+    if keys:
+        by_key = Window.partitionBy(*keys)
+        running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        ranked = counted.withColumn("__hi", F.sum("__c").over(running)).withColumn("__n", F.sum("__c").over(by_key))
+    else:
+        # One group: the running count is computed range by range, not in one task.
+        total = counted.agg(F.sum("__c").alias("__n"))
+        ranked = combine_single_rows(running_sum(counted, [value], F.col("__c"), "__hi"), total)
+    ranked = ranked.withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
     # The two middle ranks: floor((n + 1) / 2) and ceil((n + 1) / 2).
     lo_rank = F.floor((F.col("__n") + 1) / 2)
     hi_rank = F.ceil((F.col("__n") + 1) / 2)
@@ -89,31 +92,45 @@ def combine_single_rows(first: DataFrame, *one_row: DataFrame) -> DataFrame:
     return out
 
 
-def consecutive_ids(df: DataFrame, order: Sequence[str], start, name: str = "id") -> DataFrame:
-    """Number rows 1, 2, 3, ... in ``order`` and add ``start`` (a Column or int).
+def running_sum(df: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
+    """Add the running sum of ``weight`` over the whole frame in ``order``.
 
     The rows are range-partitioned by the order (a distributed sort) and
     tagged with their partition, then checkpointed so the tag is fixed (the
     partitioning of an unmaterialised plan may differ between the two uses
-    below). Each partition is counted, the small per-partition counts give each
-    partition's offset, and rows are numbered within their partition. No
-    single task ever sees more than its own range of rows.
+    below). Each partition is summed, the small per-partition sums give each
+    partition's offset, and the running sum is finished within each
+    partition. No single task ever sees more than its own range of rows.
     """
     scratch_root(df.sparkSession)
-    sorted_rows = df.repartitionByRange(*order).withColumn("__pid", F.spark_partition_id()).checkpoint(eager=True)
-    counts = sorted_rows.groupBy("__pid").agg(F.count(F.lit(1)).alias("__cnt"))
-    offsets = counts.withColumn(
+    tagged = (
+        df.withColumn("__w", weight)
+        .repartitionByRange(*order)
+        .withColumn("__pid", F.spark_partition_id())
+        .checkpoint(eager=True)
+    )
+    sums = tagged.groupBy("__pid").agg(F.sum("__w").alias("__part"))
+    offsets = sums.withColumn(
         "__offset",
-        F.sum("__cnt").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
+        F.sum("__part").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
     ).select("__pid", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy("__pid").orderBy(*order)
-    numbered = sorted_rows.withColumn("__rn", F.row_number().over(within)).join(offsets, "__pid")
-    start_col = start if isinstance(start, Column) else F.lit(start)
-    return numbered.withColumn(name, (start_col + F.col("__offset") + F.col("__rn")).cast("bigint")).drop(
-        "__pid", "__rn", "__offset"
+    within = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return (
+        tagged.withColumn("__run", F.sum("__w").over(within))
+        .join(offsets, "__pid")
+        .withColumn(name, F.col("__offset") + F.col("__run"))
+        .drop("__pid", "__w", "__run", "__offset")
     )
 
 
+def consecutive_ids(df: DataFrame, order: Sequence[str], start, name: str = "id") -> DataFrame:
+    """Number rows 1, 2, 3, ... in ``order`` and add ``start`` (a Column or int),
+    using :func:`running_sum` of ones, so the numbering is distributed."""
+    start_col = start if isinstance(start, Column) else F.lit(start)
+    counted = running_sum(df, order, F.lit(1).cast("bigint"), "__rn")
+    return counted.withColumn(name, (start_col + F.col("__rn")).cast("bigint")).drop("__rn")
+
+
 def null_safe_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
     """Join on ``keys`` where NULL equals NULL (so a NULL key is a value of its own).
 

@@ -48,7 +48,8 @@ rows AS (
 typed AS (
   SELECT line_id, len(f) AS field_count, len(f) <> len(names) AS malformed,
     TRY_CAST(nullif(regexp_extract(f[list_position(names, 'collection_timestamp')],
-      '^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(:\d{2}(\.\d{1,9})?)?)', 1), '') AS TIMESTAMP) AS collection_timestamp,
+      '^(\d{4}-\d{2}-\d{2}[T ]\d{2}:\d{2}(?::\d{2}(?:\.\d{1,9})?)?)(?:Z|[+-]\d{2}:?\d{2})?$', 1), '') AS TIMESTAMP)
+      AS collection_timestamp,
     f[list_position(names, 'timezone')] AS timezone,
     f[list_position(names, 'weather_category')] AS weather_category,
     f[list_position(names, 'product_type')] AS product_type,
