@@ -31,14 +31,15 @@ SELECT p.time, p.weather_code, p.temperature_2m, p.relative_humidity_2m, p.cloud
 FROM parsed p JOIN weather_stations s ON lower(s.city) = p.station"""
 
 # One CSV field: a double-quoted run (a doubled quote is a quote) or a run
-# without commas.
+# without commas, each preceded by its separator (a comma is put in front of
+# the line so the first field has one too).
 _STORE_ROWS = r"""
 WITH headers AS (
   SELECT file_name, arg_min(line, line_no) AS header FROM listing_csv_lines GROUP BY file_name
 ),
 rows AS (
   SELECT l.line_id,
-    list_transform(regexp_extract_all(l.line, '(?:^|,)("(?:[^"]|"")*"|[^,]*)', 1),
+    list_transform(regexp_extract_all(',' || l.line, ',("(?:[^"]|"")*"|[^,]*)', 1),
       lambda x: CASE WHEN length(x) >= 2 AND starts_with(x, '"') AND ends_with(x, '"')
                 THEN replace(substr(x, 2, length(x) - 2), '""', '"') ELSE x END) AS f,
     string_split(h.header, ',') AS names
