@@ -1,4 +1,7 @@
-"""Small hand-built inputs for the tests, in the raw table layouts."""
+"""Small hand-built inputs for the tests, in the raw table layouts.
+
+All values (item ids, places, prices, weather) are made up for the tests.
+"""
 
 import datetime as dt
 

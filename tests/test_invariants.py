@@ -121,3 +121,39 @@ def test_weather_refresh_rerun_leaves_silver_and_gold_unchanged(spark, sf001, sc
         )
     )
     assert len(once) == expected.count()
+
+
+def _seed_listings(spark, sf001, scratch):
+    snapshots = table(spark, sf001, "listing_snapshots")
+    b, s = os.path.join(scratch, "bronze"), os.path.join(scratch, "silver")
+    bronze.seed_bronze_listings(snapshots, b)
+    write_partitioned(silver.clean_listings(snapshots), s, "collection_date")
+    return b, s
+
+
+def test_listing_refresh_rerun_gives_the_same_gold(spark, sf001, scratch):
+    b, s = _seed_listings(spark, sf001, scratch)
+
+    def refresh(tag):
+        fact = jobs.refresh_listings(
+            spark, table(spark, sf001, "search_pages"), table(spark, sf001, "search_terms"),
+            table(spark, sf001, "postal_prefixes"), b, s, os.path.join(scratch, "gold"),
+            os.path.join(scratch, f"staging-{tag}"), dt.datetime(2025, 12, 31),
+        )
+        return _sorted(fact.collect())
+
+    once = refresh("1")
+    assert once == refresh("2")
+    checks = spark.read.parquet(os.path.join(scratch, "gold", "_checks_listings"))
+    assert checks.count() > 0
+
+
+def test_disabled_listing_refresh_writes_empty_tables(spark, sf001, scratch):
+    b, s = _seed_listings(spark, sf001, scratch)
+    fact = jobs.refresh_listings(
+        spark, table(spark, sf001, "search_pages"), table(spark, sf001, "search_terms"),
+        table(spark, sf001, "postal_prefixes"), b, os.path.join(scratch, "silver-off"), os.path.join(scratch, "gold"),
+        os.path.join(scratch, "staging"), dt.datetime(2025, 12, 31), enabled=False,
+    )
+    assert fact.count() == 0 and fact.columns == gold.FACT_LISTING_COLUMNS
+    assert spark.read.parquet(os.path.join(scratch, "gold", "dim_product")).count() == 0

@@ -216,6 +216,7 @@ def test_streamed_silver_upsert_equals_batch_and_survives_replay(spark, scratch)
 def test_ragged_rows_flag_semicolon_lines_and_keep_short_rows(spark):
     from skymart.sources.listing_csv import STORE_COLUMNS, parse_ragged_listing_lines
 
+    # Made-up store lines, including deliberately malformed ones.
     header = ",".join(STORE_COLUMNS)
     good = "2025-09-01T00:00:00.120083-04:00,EDT,rain_products,rain poncho,71.26,USD,98.5,123,\"{'postalCode': '101**', 'country': 'US'}\",US,0.00,True,Open box,FIXED_PRICE,67,v1|1|0,MKT_US"
     lines = spark.createDataFrame(
