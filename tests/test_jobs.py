@@ -230,3 +230,30 @@ def test_ragged_rows_flag_semicolon_lines_and_keep_short_rows(spark):
     assert got[3].malformed and got[3].collection_timestamp is None
     assert got[4].field_count == 2 and got[4].item_id is None
     assert got[5].field_count == 18 and got[5].item_id == "v1|1|0"
+
+
+def test_landed_json_pages_read_like_the_page_table(spark, sf001, scratch):
+    from skymart.session import table
+    from skymart.sources.payloads import read_listing_payloads, read_page_files
+
+    pages = table(spark, sf001, "search_pages")
+    path = os.path.join(scratch, "pages")
+    pages.withColumnRenamed("item_summaries", "itemSummaries").write.json(path)
+    from_files = read_listing_payloads(read_page_files(spark, path)).select("page_id", "item_pos", "item.itemId")
+    from_table = read_listing_payloads(pages).select("page_id", "item_pos", "item.itemId")
+    assert rows(from_files) == rows(from_table)
+
+
+def test_export_csv_files_read_like_the_line_table(spark, sf001, scratch):
+    from skymart.session import table
+    from skymart.sources.weather_export import parse_export_lines, read_weather_export_files
+
+    lines = table(spark, sf001, "weather_export_lines")
+    stations = table(spark, sf001, "weather_stations")
+    path = os.path.join(scratch, "exports")
+    for name in [r.file_name for r in lines.select("file_name").distinct().collect()]:
+        body = [r.line for r in lines.where(F.col("file_name") == name).orderBy("line_no").collect()]
+        os.makedirs(path, exist_ok=True)
+        with open(os.path.join(path, name), "w", encoding="utf-8") as fh:
+            fh.write("\n".join(body) + "\n")
+    assert rows(read_weather_export_files(spark, path, stations)) == rows(parse_export_lines(lines, stations))
