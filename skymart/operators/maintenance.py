@@ -129,10 +129,11 @@ def upsert_table(
     current = stored.where(F.col(partition_col).isin(values)).select(*batch.columns)
     merged = merge(current, batch.select(*batch.columns))
     write_partitioned(merged, staging_path, partition_col)
+    # Each staged file holds one partition value already, so the swap copies
+    # files into place without another shuffle.
     staged = spark.read.parquet(staging_path).select(*stored.columns)
     (
-        rebalance(staged, partition_col)
-        .write.mode("overwrite")
+        staged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
