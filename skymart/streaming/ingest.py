@@ -61,38 +61,55 @@ def stream_listings(
     return _trigger(writer, available_now, processing_time).start(bronze_path)
 
 
+HISTORY_BUCKETS = 64
+
+
+def _bucket(col: str = "item_id"):
+    return F.pmod(F.xxhash64(F.col(col)), F.lit(HISTORY_BUCKETS)).cast("int")
+
+
 def stream_new_items(
     spark: SparkSession,
     pages_path: str,
     pages_schema: StructType,
     seed_history: DataFrame,
-    emitted_path: str,
+    history_path: str,
     checkpoint: str,
     max_files_per_trigger: int | None = None,
     available_now: bool = True,
 ) -> StreamingQuery:
     """Emit each never-seen item id once, across all runs.
 
-    The history is the seed ids (trimmed) plus every item already emitted.
-    Each micro-batch keeps its first sighting per item (landed_at, page_id,
-    item_pos), drops ids in the history of earlier batches and writes the rest
-    to ``emitted_path/batch_id=<id>``, overwriting only that batch's folder, so
-    a replayed batch writes the same items again instead of new ones.
+    The seen-item history is a table under ``history_path``: the seed ids
+    (trimmed, written once in ``seed``) and every emitted item (in
+    ``emitted/batch_id=<id>``), both split into hash buckets of the id. Each
+    micro-batch keeps its first sighting per item (landed_at, page_id,
+    item_pos), reads only the history buckets its items fall in, drops ids
+    seen before this batch and writes the rest to its own batch folder. A
+    replayed batch overwrites its own folder with the same items, so nothing
+    is emitted twice.
     """
+    seed_path = os.path.join(history_path, "seed")
+    emitted_path = os.path.join(history_path, "emitted")
+    if not table_exists(spark, seed_path):
+        seed = seed_history.select(F.trim("item_id").alias("item_id")).where(F.col("item_id").isNotNull()).distinct()
+        write_partitioned(seed.withColumn("bucket", _bucket()), seed_path, "bucket")
     reader = spark.readStream.schema(pages_schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
     payloads = read_listing_payloads(reader.parquet(pages_path))
-    seed = seed_history.select(F.trim("item_id").alias("item_id")).where(F.col("item_id").isNotNull()).distinct()
 
     def process(batch: DataFrame, batch_id: int) -> None:
-        first = first_sightings(batch, order=("landed_at", "page_id", "item_pos"))
-        seen = seed
+        first = first_sightings(batch, order=("landed_at", "page_id", "item_pos")).withColumn("bucket", _bucket())
+        buckets = [r[0] for r in first.select("bucket").distinct().collect()]
+        seen = spark.read.parquet(seed_path).where(F.col("bucket").isin(buckets)).select("item_id")
         if table_exists(spark, emitted_path):
-            earlier = spark.read.parquet(emitted_path).where(F.col("batch_id") < batch_id).select("item_id")
-            seen = seen.unionByName(earlier)
+            earlier = spark.read.parquet(emitted_path).where(
+                (F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets)
+            )
+            seen = seen.unionByName(earlier.select("item_id"))
         fresh = first.join(seen, "item_id", "left_anti").select(
-            "item_id", "page_id", "item_pos", "landed_at", F.lit(batch_id).alias("batch_id")
+            "item_id", "page_id", "item_pos", "landed_at", "bucket", F.lit(batch_id).alias("batch_id")
         )
         (
             fresh.write.mode("overwrite")

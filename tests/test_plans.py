@@ -61,3 +61,15 @@ def test_seller_weight_never_joins_the_raw_fact_to_itself(spark, sf001, capsys):
     assert len(joins) == 2
     for line in joins:
         assert "Inner" in line
+
+
+def test_deduplication_combines_map_side(spark, sf001, capsys):
+    plan = plan_of(queries.clean_listings(spark, sf001), capsys, mode="simple")
+    # A partial pick before the exchange collapses copies of a key per task.
+    assert "partial_max(struct(" in plan
+    assert plan.index("partial_max") > plan.index("Exchange hashpartitioning(item_id")
+
+
+def test_listing_weather_join_streams_the_fact_without_shuffling_it(spark, sf001, capsys):
+    plan = plan_of(queries.listing_weather_full(spark, sf001), capsys, mode="simple")
+    assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
