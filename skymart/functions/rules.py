@@ -262,3 +262,15 @@ def sha256_long15(value) -> Column:
 def sha256_hex12(value) -> Column:
     """First 12 hex digits, upper-case, of the SHA-256 of the text."""
     return F.upper(F.substring(F.sha2(_col(value).cast("string"), 256), 1, 12))
+
+
+def postal_prefix_from_text(location) -> Column:
+    """Three digits after ``'postalCode': '`` in dictionary text, else NULL."""
+    got = F.regexp_extract(_col(location), r"'postalCode':\s*'([0-9]{3})", 1)
+    return F.when(got != "", got)
+
+
+def country_from_text(location) -> Column:
+    """The ``'country'`` value in dictionary text, else NULL."""
+    got = F.regexp_extract(_col(location), r"'country':\s*'([^']*)'", 1)
+    return F.when(got != "", got)

@@ -78,6 +78,13 @@ def share_of_total(value: str, by: Sequence[str]) -> Column:
     return F.lit(100.0) * F.col(value) / F.sum(value).over(w)
 
 
+def cross_group_variability(value: str, by: Sequence[str], sample: bool = False) -> Column:
+    """Unweighted standard deviation of ``value`` over the rows sharing ``by``
+    (population by default), for already aggregated rows."""
+    std = F.stddev_samp if sample else F.stddev_pop
+    return std(value).over(Window.partitionBy(*by))
+
+
 def combine_single_rows(first: DataFrame, *one_row: DataFrame) -> DataFrame:
     """Add the columns of one-row aggregates to every row of ``first``.
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions import rules as R
-from skymart.functions.stats import exact_median, share_of_total
+from skymart.functions.stats import cross_group_variability, exact_median, share_of_total
 from skymart.operators.gold import location_parts
 
 BUCKET = "weather_bucket"
@@ -219,7 +219,7 @@ def _zip_groups(rows: DataFrame, sample: bool) -> DataFrame:
         "listings",
         "price_stddev",
         F.try_divide(F.col("price_stddev"), F.col("avg_price")).alias("price_variation_coefficient"),
-        std("avg_price").over(Window.partitionBy("zip_prefix")).alias("cross_weather_price_variability"),
+        cross_group_variability("avg_price", ["zip_prefix"], sample=sample).alias("cross_weather_price_variability"),
         share_of_total("listings", [BUCKET]).alias("market_share_percent"),
     )
 

@@ -20,6 +20,9 @@ def export_results(
 ) -> DataFrame:
     """Run each query, write its rows to ``root/<name>`` and return the manifest.
 
+    ``fmt`` is a Spark data source name, or ``tsv`` for tab-separated text
+    with a header.
+
     A failing query is recorded with status 'error' and a NULL row count; the
     others still run. The row count comes from an observation taken while the
     rows are written, so each result is computed once. The manifest is also
@@ -31,9 +34,12 @@ def export_results(
         try:
             df = build()
             observation = Observation(f"export_{name}")
-            df.observe(observation, F.count(F.lit(1)).alias("n")).write.mode("overwrite").format(fmt).save(
-                os.path.join(root, name)
-            )
+            writer = df.observe(observation, F.count(F.lit(1)).alias("n")).write.mode("overwrite")
+            if fmt == "tsv":
+                writer = writer.format("csv").option("sep", "\t").option("header", True)
+            else:
+                writer = writer.format(fmt)
+            writer.save(os.path.join(root, name))
             entries.append((name, list(df.columns), int(observation.get["n"]), "ok", time.perf_counter() - started))
         except Exception:
             entries.append((name, None, None, "error", time.perf_counter() - started))

@@ -284,3 +284,26 @@ def test_drop_incomplete_and_union(spark):
     a = spark.createDataFrame([(1, "x")], "t int, city string")
     b = spark.createDataFrame([(1,)], "t int")
     assert union_stations([a, b, a]).count() == 3
+
+
+def test_parse_location_from_struct_and_text(spark):
+    from skymart.operators.ingest import parse_location
+
+    text = spark.createDataFrame([("{'postalCode': '112**', 'country': 'US'}",), ("nowhere",)], "loc string")
+    got = [(r.zip_prefix, r.country) for r in parse_location(text, text_col="loc").collect()]
+    assert got == [("112", "US"), (None, None)]
+    struct = spark.createDataFrame(
+        [((("021**", "US"),),)], "item struct<itemLocation: struct<postalCode: string, country: string>>"
+    )
+    row = parse_location(struct).first()
+    assert (row.zip_prefix, row.country) == ("021", "US")
+
+
+def test_export_as_tab_separated_text(spark, scratch):
+    from skymart.sources.export import export_results
+
+    df = spark.createDataFrame([("a b", 1)], "x string, n int")
+    manifest = export_results(spark, {"t": lambda: df}, scratch, fmt="tsv").first()
+    assert manifest.status == "ok" and manifest.row_count == 1
+    back = spark.read.option("sep", "\t").option("header", True).csv(f"{scratch}/t").first()
+    assert (back.x, back.n) == ("a b", "1")
