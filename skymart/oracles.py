@@ -10,7 +10,6 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
 from decimal import Decimal
 
 from skymart.operators import collection_sql, gold_sql, ingest_sql, profiling_sql, quality_sql, silver_sql, warehouse_sql
