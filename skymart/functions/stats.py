@@ -33,10 +33,10 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
     """Exact median per group (mean of the two middle values for an even count).
 
     Values are first counted per ``(keys, value)``, which combines map-side, and
-    ranks are then found with a running sum over the distinct values of each
-    group (for a single global group, a distributed running sum). No group's
-    raw rows are ever held in memory together. NULLs (and NaN) are ignored; a
-    group with no value gets no row.
+    ranks are then found with a distributed running sum over the distinct
+    values of each group. Neither a group's rows nor all its distinct values
+    are ever held by one task. NULLs (and NaN) are ignored; a group with no
+    value gets no row.
     """
     v = F.col(value)
     counted = (
@@ -44,14 +44,11 @@ def exact_median(df: DataFrame, keys: Sequence[str], value: str, out: str = "med
         .groupBy(*keys, value)
         .agg(F.count(F.lit(1)).alias("__c"))
     )
-    if keys:
-        by_key = Window.partitionBy(*keys)
-        running = by_key.orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-        ranked = counted.withColumn("__hi", F.sum("__c").over(running)).withColumn("__n", F.sum("__c").over(by_key))
-    else:
-        # One group: the running count is computed range by range, not in one task.
-        total = counted.agg(F.sum("__c").alias("__n"))
-        ranked = combine_single_rows(running_sum(counted, [value], F.col("__c"), "__hi"), total)
+    # Ranks come from a running count per group, computed range by range, so a
+    # group with very many distinct values is spread over several tasks.
+    ranked = running_sum(counted, [value], F.col("__c"), "__hi", partition_by=keys)
+    totals = counted.groupBy(*keys).agg(F.sum("__c").alias("__n"))
+    ranked = null_safe_join(ranked, totals, keys, "inner") if keys else combine_single_rows(ranked, totals)
     ranked = ranked.withColumn("__lo", F.col("__hi") - F.col("__c") + 1)
     # The two middle ranks: floor((n + 1) / 2) and ceil((n + 1) / 2).
     lo_rank = F.floor((F.col("__n") + 1) / 2)
@@ -99,32 +96,37 @@ def combine_single_rows(first: DataFrame, *one_row: DataFrame) -> DataFrame:
     return out
 
 
-def running_sum(df: DataFrame, order: Sequence[str], weight: Column, name: str) -> DataFrame:
-    """Add the running sum of ``weight`` over the whole frame in ``order``.
-
-    The rows are range-partitioned by the order (a distributed sort) and
-    tagged with their partition, then checkpointed so the tag is fixed (the
-    partitioning of an unmaterialised plan may differ between the two uses
-    below). Each partition is summed, the small per-partition sums give each
-    partition's offset, and the running sum is finished within each
-    partition. No single task ever sees more than its own range of rows.
+def running_sum(
+    df: DataFrame, order: Sequence[str], weight: Column, name: str, partition_by: Sequence[str] = ()
+) -> DataFrame:
+    """Add the running sum of ``weight`` in ``order``, restarting for each
+    ``partition_by`` group (over the whole frame when no group is given).
+
+    The rows are range-partitioned by (group, order), a distributed sort in
+    which one large group spans several tasks, and tagged with their
+    partition, then checkpointed so the tag is fixed (the partitioning of an
+    unmaterialised plan may differ between the two uses below). Each
+    (partition, group) is summed, the small per-(partition, group) sums give
+    each one's offset within its group, and the running sum is finished
+    within each partition. No single task ever sees more than its own range.
     """
     scratch_root(df.sparkSession)
+    groups = list(partition_by)
     tagged = (
         df.withColumn("__w", weight)
-        .repartitionByRange(*order)
+        .repartitionByRange(*groups, *order)
         .withColumn("__pid", F.spark_partition_id())
         .checkpoint(eager=True)
     )
-    sums = tagged.groupBy("__pid").agg(F.sum("__w").alias("__part"))
-    offsets = sums.withColumn(
-        "__offset",
-        F.sum("__part").over(Window.orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)),
-    ).select("__pid", F.coalesce(F.col("__offset"), F.lit(0)).alias("__offset"))
-    within = Window.partitionBy("__pid").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    sums = tagged.groupBy("__pid", *groups).agg(F.sum("__w").alias("__part"))
+    before = Window.partitionBy(*groups).orderBy("__pid").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = sums.withColumn("__offset", F.coalesce(F.sum("__part").over(before), F.lit(0))).drop("__part")
+    within = Window.partitionBy("__pid", *groups).orderBy(*order).rowsBetween(
+        Window.unboundedPreceding, Window.currentRow
+    )
+    running = tagged.withColumn("__run", F.sum("__w").over(within))
     return (
-        tagged.withColumn("__run", F.sum("__w").over(within))
-        .join(offsets, "__pid")
+        null_safe_join(running, offsets, ["__pid", *groups], "inner")
         .withColumn(name, F.col("__offset") + F.col("__run"))
         .drop("__pid", "__w", "__run", "__offset")
     )

@@ -73,3 +73,15 @@ def test_deduplication_combines_map_side(spark, sf001, capsys):
 def test_listing_weather_join_streams_the_fact_without_shuffling_it(spark, sf001, capsys):
     plan = plan_of(queries.listing_weather_full(spark, sf001), capsys, mode="simple")
     assert "BroadcastHashJoin" in plan and "LeftOuter" in plan
+
+
+def test_grouped_median_ranks_are_range_partitioned(spark, sf001, capsys):
+    from skymart.functions.stats import exact_median
+
+    median = exact_median(queries.fact_listings(spark, sf001), ["product_type"], "price", "m")
+    # The ranks are computed from a checkpoint of (product, price) counts that
+    # was range-partitioned on both, so one product's prices span many tasks;
+    # the remaining plan reads that checkpoint instead of sorting per product.
+    plan = plan_of(median, capsys, mode="simple")
+    assert "ExistingRDD" in plan or "LogicalRDD" in plan
+    assert median.count() > 0
