@@ -257,3 +257,38 @@ def test_export_csv_files_read_like_the_line_table(spark, sf001, scratch):
         with open(os.path.join(path, name), "w", encoding="utf-8") as fh:
             fh.write("\n".join(body) + "\n")
     assert rows(read_weather_export_files(spark, path, stations)) == rows(parse_export_lines(lines, stations))
+
+
+def test_second_surrogate_star_load_changes_no_counts(spark, sf001, scratch):
+    from skymart.operators.warehouse import load_surrogate_star
+    from skymart.plans.weather import daily_weather
+    from skymart.session import table
+
+    s_l = silver.clean_listings(table(spark, sf001, "listing_snapshots"))
+    daily = daily_weather(silver.clean_weather(table(spark, sf001, "weather_observations")))
+    keys = table(spark, sf001, "location_keys")
+    first = {r.table_name: r.rows for r in load_surrogate_star(spark, scratch, keys, s_l, daily).collect()}
+    second = {r.table_name: r.rows for r in load_surrogate_star(spark, scratch, keys, s_l, daily).collect()}
+    assert first == second and set(first) == {"dim_location", "dim_calendar", "dim_weather", "fact_listings"}
+    assert first["dim_calendar"] == 366
+
+
+def test_store_append_reads_back_old_rows_plus_new(spark, sf001, scratch):
+    from skymart.operators.ingest import extract_listings
+    from skymart.session import table
+    from skymart.sources.payloads import read_listing_payloads
+
+    store = os.path.join(scratch, "store")
+    listing_store.write_lines(table(spark, sf001, "listing_csv_lines"), store)
+    before = read_listing_store(spark, store).drop("line_id")
+    old = rows(before)
+    extracted = extract_listings(read_listing_payloads(table(spark, sf001, "search_pages")),
+                                 table(spark, sf001, "search_terms"), table(spark, sf001, "postal_prefixes"))
+    fresh_path = os.path.join(scratch, "fresh")
+    listing_store.unseen_store_rows(extracted, before).write.parquet(fresh_path)
+    fresh = spark.read.parquet(fresh_path)
+    listing_store.append_to_store(fresh, store)
+    after = rows(read_listing_store(spark, store).drop("line_id", "collection_date"))
+    old_without_date = rows(spark.createDataFrame(old, before.schema).drop("collection_date"))
+    assert len(after) == len(old_without_date) + fresh.count()
+    assert set(rows(fresh)) <= set(after)
