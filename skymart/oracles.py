@@ -76,6 +76,10 @@ def oracle_queries() -> dict[str, str]:
         "profile_time_range": profiling_sql.PROFILE_TIME_RANGE_SQL,
         "profile_locations": profiling_sql.PROFILE_LOCATIONS_SQL,
         "profile_precipitation": profiling_sql.PROFILE_PRECIPITATION_SQL,
+        "profile_columns": profiling_sql.PROFILE_COLUMNS_SQL,
+        "schema_coverage": profiling_sql.SCHEMA_COVERAGE_SQL,
+        "readiness_score": profiling_sql.READINESS_SCORE_SQL,
+        "quality_findings": profiling_sql.QUALITY_FINDINGS_SQL,
         "extract_listings": ingest_sql.EXTRACT_LISTINGS_SQL,
         "filter_search_scope": ingest_sql.FILTER_SEARCH_SCOPE_SQL,
         "new_items": ingest_sql.NEW_ITEMS_SQL,
