@@ -14,3 +14,15 @@ ZIP_TO_CITY_SQL = "WITH" + SILVER_LISTINGS_CTE + DIM_LOCATION_CTE + """,
 places AS (SELECT DISTINCT postal_prefix, place_name FROM postal_prefixes)
 SELECT d.location_name, d.zip_prefix, coalesce(p.place_name, 'Unknown') AS city
 FROM dim_location d LEFT JOIN places p ON p.postal_prefix = d.zip_prefix"""
+
+QUERY_GOLD_SQL = "WITH" + SILVER_LISTINGS_CTE + DIM_LOCATION_CTE + """,
+fact AS (SELECT product_type_cleaned AS product_type, item_location_cleaned AS location_name, price_cleaned AS price
+         FROM silver_listings WHERE price_cleaned IS NOT NULL)
+SELECT f.product_type, d.state_code, CAST(count(*) AS BIGINT) AS listings, avg(f.price) AS avg_price
+FROM fact f JOIN dim_location d ON f.location_name = d.location_name
+GROUP BY f.product_type, d.state_code"""
+
+CUSTOM_SQL_CHECK_SQL = "WITH" + SILVER_LISTINGS_CTE + """
+SELECT 'fact_listings' AS table_name, 'positive_price' AS check_name,
+  CAST(count_if(price_cleaned <= 0) AS BIGINT) AS failures, count_if(price_cleaned <= 0) = 0 AS passed
+FROM silver_listings WHERE price_cleaned IS NOT NULL"""

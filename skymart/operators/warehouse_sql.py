@@ -49,3 +49,20 @@ UNION ALL SELECT 'listing_last_date', strftime(l_last, '%Y-%m-%d'), 'ok' FROM s
 UNION ALL SELECT 'weather_first_date', strftime(w_first, '%Y-%m-%d'), 'ok' FROM s
 UNION ALL SELECT 'weather_last_date', strftime(w_last, '%Y-%m-%d'), 'ok' FROM s
 UNION ALL SELECT 'join_rows', CAST(join_rows AS VARCHAR), CASE WHEN join_rows = 0 THEN 'fail' ELSE 'ok' END FROM s"""
+
+LOAD_SURROGATE_STAR_SQL = "WITH" + FACT_LISTINGS_CTE + DIM_LOCATION_CTE + "," + DAILY_WEATHER_CTE[1:] + """,
+keyed_locations AS (
+  SELECT location_name FROM location_keys
+  UNION SELECT location_name FROM dim_location
+),
+resolved AS (
+  SELECT f.* FROM fact_listings f
+  WHERE f.location_name IN (SELECT location_name FROM keyed_locations)
+    AND f.product_type IN (SELECT product_type_cleaned FROM silver_listings WHERE product_type_cleaned <> 'Unknown')
+    AND f.condition_name IN (SELECT condition_cleaned FROM silver_listings WHERE condition_cleaned <> 'Unknown')
+    AND f.buying_option IN (SELECT buying_options_cleaned FROM silver_listings WHERE buying_options_cleaned <> 'Unknown')
+)
+SELECT 'dim_location' AS table_name, CAST(count(*) AS BIGINT) AS rows FROM keyed_locations
+UNION ALL SELECT 'dim_calendar', 366
+UNION ALL SELECT 'dim_weather', CAST(count(*) AS BIGINT) FROM daily_weather
+UNION ALL SELECT 'fact_listings', CAST(count(*) AS BIGINT) FROM resolved"""

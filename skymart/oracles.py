@@ -13,7 +13,7 @@ import os
 from decimal import Decimal
 
 from skymart.operators import collection_sql, gold_sql, ingest_sql, profiling_sql, quality_sql, silver_sql, warehouse_sql
-from skymart.plans import questions_sql, reports_sql, serving_sql, weather_sql
+from skymart.plans import jobs_sql, questions_sql, reports_sql, serving_sql, weather_sql
 from skymart.session import TABLES
 from skymart.sources import sources_sql
 
@@ -88,6 +88,14 @@ def oracle_queries() -> dict[str, str]:
         "read_ragged_csv": sources_sql.READ_RAGGED_CSV_SQL,
         "assign_location_keys": warehouse_sql.ASSIGN_LOCATION_KEYS_SQL,
         "warehouse_sanity": warehouse_sql.WAREHOUSE_SANITY_SQL,
+        "load_surrogate_star": warehouse_sql.LOAD_SURROGATE_STAR_SQL,
+        "rebuild_gold": jobs_sql.REBUILD_GOLD_SQL,
+        "publish_serving_views": jobs_sql.PUBLISH_SERVING_VIEWS_SQL,
+        "write_landing_batch": sources_sql.WRITE_LANDING_BATCH_SQL,
+        "archive_weather": sources_sql.ARCHIVE_WEATHER_SQL,
+        "append_bronze_weather": sources_sql.APPEND_BRONZE_WEATHER_SQL,
+        "query_gold": collection_sql.QUERY_GOLD_SQL,
+        "custom_sql_check": collection_sql.CUSTOM_SQL_CHECK_SQL,
     }
 
 

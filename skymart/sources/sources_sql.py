@@ -80,3 +80,18 @@ READ_RAGGED_CSV_SQL = _STORE_ROWS + """
 SELECT line_id, CAST(field_count AS INTEGER) AS field_count, malformed, collection_timestamp, product_type, price,
   item_location, item_id, marketplace_id
 FROM typed"""
+
+WRITE_LANDING_BATCH_SQL = """
+SELECT CAST(time AS DATE) + 1 AS run_date, 'v1' AS file_version, CAST(count(*) AS BIGINT) AS rows
+FROM (""" + READ_WEATHER_EXPORT_SQL + """) GROUP BY CAST(time AS DATE) + 1"""
+
+ARCHIVE_WEATHER_SQL = """
+SELECT time AS event_time, CAST(time AS DATE) AS event_date, city, CAST(location_id AS INTEGER) AS location_id,
+  postal_code, postal_prefix, weather_code, temperature_2m, relative_humidity_2m, cloudcover, rain,
+  sunshine_duration, windspeed_10m, TIMESTAMP '2025-12-31 00:00:00' AS ingested_at
+FROM (""" + READ_WEATHER_EXPORT_SQL + ")"
+
+APPEND_BRONZE_WEATHER_SQL = """
+SELECT time, weather_code, temperature_2m, relative_humidity_2m, cloudcover, rain, sunshine_duration, windspeed_10m,
+  city, postal_prefix, 'v1' AS file_version, TIMESTAMP '2025-12-31 00:00:00' AS ingestion_timestamp
+FROM (""" + READ_WEATHER_EXPORT_SQL + ")"
