@@ -137,7 +137,7 @@ def refresh_listings(
     frames = {k: v for k, v in gold_frames(silver_rows, None).items() if k in LISTING_TABLES}
     write_gold(spark, frames, gold_root)
     checks = gold_checks(read_gold(spark, gold_root, LISTING_TABLES))
-    checks.write.mode("overwrite").parquet(os.path.join(gold_root, "_checks_listings"))
+    checks.write.mode("overwrite").parquet(os.path.join(gold_root, "_quality_listings"))
     return spark.read.parquet(os.path.join(gold_root, "fact_listings"))
 
 
@@ -184,7 +184,7 @@ def refresh_weather(
     frames = {k: v for k, v in gold_frames(None, silver_rows).items() if k in WEATHER_TABLES}
     write_gold(spark, frames, gold_root)
     checks = gold_checks(read_gold(spark, gold_root, WEATHER_TABLES))
-    checks.write.mode("overwrite").parquet(os.path.join(gold_root, "_checks_weather"))
+    checks.write.mode("overwrite").parquet(os.path.join(gold_root, "_quality_weather"))
     return spark.read.parquet(os.path.join(gold_root, "fact_weather"))
 
 

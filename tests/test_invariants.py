@@ -144,7 +144,7 @@ def test_listing_refresh_rerun_gives_the_same_gold(spark, sf001, scratch):
 
     once = refresh("1")
     assert once == refresh("2")
-    checks = spark.read.parquet(os.path.join(scratch, "gold", "_checks_listings"))
+    checks = spark.read.parquet(os.path.join(scratch, "gold", "_quality_listings"))
     assert checks.count() > 0
 
 
