@@ -5,9 +5,12 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from skymart.llm import packing
+from skymart.llm.decontamination import contamination
 from skymart.llm.near_duplicates import near_duplicates
+from skymart.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from skymart.session import table
 
 
@@ -25,3 +28,21 @@ def packed_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
 def near_duplicate_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Groups of documents that share four fifths of their 4-word shingles."""
     return near_duplicates(table(spark, tables_dir, "documents"), size=4, percent=80)
+
+
+def benchmark_contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Words of each document that repeat ten words in a row of a benchmark item."""
+    return contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"), size=10)
+
+
+def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Toxicity of every document, learnt from labels outside the held-out fifth."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    labels = table(spark, tables_dir, "labels").where(~held_out(F.col("doc_id"), 5, 0))
+    scored = score_toxicity(docs, fit_toxicity(docs, labels))
+    return scored.select(
+        "doc_id",
+        held_out(F.col("doc_id"), 5, 0).alias("held_out"),
+        F.col("toxicity").alias("score"),
+        (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
+    )
