@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from skymart.llm import packing
 from skymart.llm.decontamination import contamination
 from skymart.llm.near_duplicates import near_duplicates
+from skymart.llm.repeated_passages import without_repeats
 from skymart.llm.toxicity import fit_toxicity, held_out, score_toxicity
 from skymart.session import table
 
@@ -46,3 +47,11 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.col("toxicity").alias("score"),
         (F.col("toxicity") >= 0.5).cast("int").alias("predicted"),
     )
+
+
+def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the lines and sentences that came before, and what was cut."""
+    docs = table(spark, tables_dir, "documents").select("doc_id", "text")
+    cut = without_repeats(docs)
+    removed = F.coalesce("removed", F.array().cast("array<struct<start: bigint, stop: bigint>>"))
+    return cut.select("doc_id", "text", removed.alias("removed"), F.size(removed).alias("n_removed"))
