@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm import packing
 from skymart.llm.decontamination import contamination
+from skymart.llm.language_model import score_documents
 from skymart.llm.near_duplicates import near_duplicates
 from skymart.llm.repeated_passages import without_repeats
 from skymart.llm.toxicity import fit_toxicity, held_out, score_toxicity
@@ -55,3 +56,10 @@ def documents_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame
     cut = without_repeats(docs)
     removed = F.coalesce("removed", F.array().cast("array<struct<start: bigint, stop: bigint>>"))
     return cut.select("doc_id", "text", removed.alias("removed"), F.size(removed).alias("n_removed"))
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Log10 probability of every document, by a model of all but the held-out seventh."""
+    apart = held_out(F.col("doc_id"), 7, 2)
+    scored = score_documents(table(spark, tables_dir, "documents"), ~apart)
+    return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
