@@ -9,10 +9,14 @@ from pyspark.sql import functions as F
 
 from skymart.llm import packing
 from skymart.llm.decontamination import contamination
+from skymart.llm.fingerprints import fingerprints
 from skymart.llm.language_model import score_documents
+from skymart.llm.licences import find_licences
 from skymart.llm.near_duplicates import near_duplicates
 from skymart.llm.repeated_passages import without_repeats
 from skymart.llm.toxicity import fit_toxicity, held_out, score_toxicity
+from skymart.llm.url_filter import judge_urls
+from skymart.llm.web_text import extract_main_text
 from skymart.session import table
 
 
@@ -63,3 +67,33 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     apart = held_out(F.col("doc_id"), 7, 2)
     scored = score_documents(table(spark, tables_dir, "documents"), ~apart)
     return scored.select("doc_id", (~F.col("train")).alias("held_out"), *scored.columns[2:])
+
+
+def document_fingerprints(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Winnowed fingerprints of all documents, compared with an edit and with the next."""
+    return fingerprints(table(spark, tables_dir, "documents"))
+
+
+# Verdicts for parts of the web: a host with its subdomains, and the start of a path.
+URL_RULES = [
+    ("com/", "allow"),
+    ("example.com/en/", "block"),
+    ("www.example.com/en/", "allow"),
+    ("net/es/", "block"),
+    ("net/fr/", "block"),
+]
+
+
+def judged_urls(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Allow or block every page's url, by rule or by its likeness to blocked ones."""
+    return judge_urls(table(spark, tables_dir, "pages"), URL_RULES)
+
+
+def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The main text of every page."""
+    return extract_main_text(table(spark, tables_dir, "pages"))
+
+
+def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The licence notices in all documents, by family."""
+    return find_licences(table(spark, tables_dir, "documents"))
