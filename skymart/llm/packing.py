@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import os
 import zlib
+from array import array
 from collections.abc import Iterator
 
 import numpy as np
@@ -22,7 +23,7 @@ from skymart.llm.tables import stored
 
 # Words, and parts of words, whose ids a worker remembers. It bounds memory only:
 # what is not remembered is encoded again.
-REMEMBERED = 600_000
+REMEMBERED = 900_000
 # Groups that each length is split into for ranking, so that a length held by many
 # pieces is numbered by many tasks.
 RANK_GROUPS = 512
@@ -48,7 +49,7 @@ class WordEncoder:
         self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
-        """Little-endian unsigned 32-bit ids of each text; none for a null text."""
+        """Unsigned 32-bit ids of each text, in the machine's (little-endian) order."""
         for text in texts:
             words = (text or "").encode().split()
             missing = [w for w in set(words) if w not in self.words]
@@ -78,7 +79,7 @@ class WordEncoder:
                 word, end = word + 1, joined.find(" ", end + 1)
             ids = known.get(part)
             if ids is None:
-                ids = known[part] = np.array([t.id for t in self.tokenizer.model.tokenize(part)], "<u4").tobytes()
+                ids = known[part] = array("I", [t.id for t in self.tokenizer.model.tokenize(part)]).tobytes()
             found[word].append(ids)
         self.words.update(zip(words, map(b"".join, found), strict=True))
 
