@@ -23,8 +23,10 @@ from skymart.llm.words import BASE, SPACED, Words, mixed, slices
 
 ORDER = 2
 # Text bytes in a block, and n-grams that a counting task handles at once.
-BLOCK_BYTES = 8 << 20
-RANGE_GRAMS = 3_000_000
+BLOCK_BYTES = 4 << 20
+RANGE_GRAMS = 2_000_000
+# Bits of the hashes of single words, which are counted exactly, and of longer n-grams.
+WORD_BITS, GRAM_BITS = 64, 48
 END = np.uint64(0x51ED270B4D2F7A65)
 # Steps of the logarithm (base 2) of a component's probability that share a cell when
 # the mixture weights are learnt. Scores use exact values.
@@ -67,8 +69,8 @@ def _grams(tokens: np.ndarray) -> list[np.ndarray]:
     out, before = [tokens], tokens
     for order in range(2, ORDER + 1):
         before = np.concatenate([[END], before[:-1]])
-        out.append(mixed(before * BASE + tokens + np.uint64(order)))
-        before = out[-1]
+        before = mixed(before * BASE + tokens + np.uint64(order))
+        out.append(before >> np.uint64(64 - GRAM_BITS))
     return out
 
 
@@ -82,7 +84,8 @@ def _requests(ranges: int):
                 for order, grams in enumerate(_grams(tokens), 1):
                     keys, number = np.unique(grams, return_inverse=True)
                     own = np.bincount(number, train, minlength=len(keys)).astype(np.uint64)
-                    owner = (keys >> np.uint64(32)) * np.uint64(ranges) >> np.uint64(32)
+                    top = keys >> np.uint64((WORD_BITS if order == 1 else GRAM_BITS) - 32)
+                    owner = top * np.uint64(ranges) >> np.uint64(32)
                     edges = np.searchsorted(owner, np.arange(ranges + 1))
                     for r, (a, b) in enumerate(zip(edges[:-1], edges[1:], strict=True)):
                         if a < b:

@@ -52,7 +52,10 @@ def _training(docs: DataFrame, families: list[str]) -> DataFrame:
     some = F.filter(F.split("text", " "), lambda w, i: (F.col("copy") < 2) | (F.xxhash64(w, i, F.col("copy")) % 6 != 0))
     copies = copies.select(F.array_join(some, " ").alias("text"), "label", (F.col("copy") % 3 == 1).alias("held"))
     known = F.lit([w for texts in NOTICES.values() for t in texts for w in t.lower().split() if "licens" in w or "rights" in w])
-    ordinary = docs.select("doc_id", "text", F.xxhash64("text").alias("h")).orderBy("h", "doc_id").limit(ORDINARY_PARAGRAPHS)
+    # The hashes are sorted without the texts, which would pile up in one task.
+    digest = F.xxhash64("text")
+    last = docs.select(digest.alias("h")).distinct().orderBy("h").limit(ORDINARY_PARAGRAPHS).agg(F.max("h")).first()[0] or 0
+    ordinary = docs.where(digest <= last).dropDuplicates(["text"])
     ordinary = _paragraphs(ordinary).where(~F.arrays_overlap(F.split(F.lower("text"), " "), known))
     ordinary = ordinary.orderBy(F.xxhash64("text"), "text").limit(ORDINARY_PARAGRAPHS)
     return copies.union(ordinary.select("text", F.lit(families.index(NONE)), (F.crc32("text") % 3 == 1)))

@@ -18,7 +18,7 @@ INVERSE = np.uint64(pow(int(BASE), -1, 2**64))
 
 # Text bytes worked on at a time. It bounds the memory of the arrays below, which
 # take about 60 bytes for each byte of text; one longer text is a slice of its own.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
 
 
 def _table(separators: set[int]) -> np.ndarray:
