@@ -126,7 +126,10 @@ def upsert_table(
     values = touched_partitions(batch, partition_col)
     if not values:
         return stored
-    current = stored.where(F.col(partition_col).isin(values)).select(*batch.columns)
+    touched = F.col(partition_col).isin([v for v in values if v is not None])
+    if None in values:  # rows without a partition value are a partition of their own
+        touched = touched | F.col(partition_col).isNull()
+    current = stored.where(touched).select(*batch.columns)
     merged = merge(current, batch.select(*batch.columns))
     write_partitioned(merged, staging_path, partition_col)
     # Each staged file holds one partition value already, so the swap copies

@@ -24,7 +24,7 @@ from pyspark.sql.types import StructType
 
 from skymart.functions.stats import first_per_key
 from skymart.operators.ingest import extract_listings, first_sightings
-from skymart.operators.maintenance import merge_by_key, table_exists, upsert_table, write_partitioned
+from skymart.operators.maintenance import rebalance, merge_by_key, table_exists, upsert_table, write_partitioned
 from skymart.sources.payloads import read_listing_payloads
 
 
@@ -82,10 +82,12 @@ def stream_new_items(
 
     The seen-item history is a table under ``history_path``: the seed ids
     (trimmed, written once in ``seed``) and every emitted item (in
-    ``emitted/batch_id=<id>``), both split into hash buckets of the id. Each
+    ``emitted``, by stream, batch and bucket), both split into hash buckets of
+    the id. A stream is known by the id in its checkpoint, so one that starts
+    anew adds to the history and never replaces another's batches. Each
     micro-batch keeps its first sighting per item (landed_at, page_id,
     item_pos), reads only the history buckets its items fall in, drops ids
-    seen before this batch and writes the rest to its own batch folder. A
+    seen in any other batch and writes the rest to its own batch folder. A
     replayed batch overwrites its own folder with the same items, so nothing
     is emitted twice.
     """
@@ -100,21 +102,23 @@ def stream_new_items(
     payloads = read_listing_payloads(reader.parquet(pages_path))
 
     def process(batch: DataFrame, batch_id: int) -> None:
+        stream_id = spark.read.json(os.path.join(checkpoint, "metadata")).first()["id"]
         first = first_sightings(batch, order=("landed_at", "page_id", "item_pos")).withColumn("bucket", _bucket())
         buckets = [r[0] for r in first.select("bucket").distinct().collect()]
-        seen = spark.read.parquet(seed_path).where(F.col("bucket").isin(buckets)).select("item_id")
+        seen = spark.read.schema("item_id string, bucket int").parquet(seed_path).where(F.col("bucket").isin(buckets)).select("item_id")
         if table_exists(spark, emitted_path):
             earlier = spark.read.parquet(emitted_path).where(
-                (F.col("batch_id") < batch_id) & F.col("bucket").isin(buckets)
+                ~((F.col("stream_id") == stream_id) & (F.col("batch_id") == batch_id)) & F.col("bucket").isin(buckets)
             )
             seen = seen.unionByName(earlier.select("item_id"))
         fresh = first.join(seen, "item_id", "left_anti").select(
-            "item_id", "page_id", "item_pos", "landed_at", "bucket", F.lit(batch_id).alias("batch_id")
+            "item_id", "page_id", "item_pos", "landed_at", "bucket",
+            F.lit(stream_id).alias("stream_id"), F.lit(batch_id).alias("batch_id"),
         )
         (
-            fresh.write.mode("overwrite")
+            rebalance(fresh, "bucket").write.mode("overwrite")
             .option("partitionOverwriteMode", "dynamic")
-            .partitionBy("batch_id")
+            .partitionBy("stream_id", "batch_id", "bucket")
             .parquet(emitted_path)
         )
 
