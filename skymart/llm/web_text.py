@@ -25,6 +25,9 @@ from skymart.llm.url_filter import host_of
 
 # A template needs so many pages, and a class in it such a share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.9
+# Parts that the pages of each host are dealt into to meet their template, so that a
+# host with very many pages is read by many tasks.
+PARTS = 32
 
 TOKEN = re.compile(
     r"<!--.*?(?:-->|$)|<!\[CDATA\[.*?(?:\]\]>|$)|<(script|style|noscript|template|textarea|svg|iframe)\b(?:[^>\"']|\"[^\"]*\"|'[^']*')*>.*?(?:</\1\s*>|$)"
@@ -171,5 +174,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     ).withColumn("host", host_of(F.col("url")))
     numbered = kept.where("host <> ''").select("host", "html", F.xxhash64("page_id", "url").alias("number"))
-    found = kept.join(templates(numbered), "host", "left").select("page_id", "url", "html", "template")
+    dealt = kept.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
+    copies = templates(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    found = dealt.join(copies, ["host", "part"], "left").select("page_id", "url", "html", "template")
     return found.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
