@@ -10,12 +10,21 @@ from pyspark.sql import functions as F
 
 from skymart.functions.stats import combine_single_rows, consecutive_ids
 from skymart.operators import gold
-from skymart.operators.maintenance import insert_if_absent, table_exists, upsert_columns, upsert_table
+from skymart.operators.maintenance import insert_if_absent, merge_by_key, table_exists, upsert_columns, upsert_table
 
 LOCATION_COLUMNS = ["location_key", "location_name", "state_code", "zip_prefix", "country_code"]
 DAILY_KEYS = ["city", "date"]
 DAILY_UPDATED = ["temperature_mean", "rain_sum", "sunshine_sum"]
 FACT_KEYS = ["item_id", "collection_timestamp"]
+LOCATION_WEATHER_KEYS = ["date", "location_key"]
+
+# Stored table -> its member column, its key column, and the members in silver listings.
+KEYED_DIMENSIONS = {
+    "dim_location": ("location_name", "location_key", gold.dim_location),
+    "dim_product": ("product_type", "product_key", gold.dim_product),
+    "dim_condition": ("condition_name", "condition_key", gold.dim_condition),
+    "dim_buying_option": ("buying_option", "buying_option_key", gold.dim_buying_option),
+}
 
 
 def assign_surrogate_keys(existing: DataFrame, incoming: DataFrame, natural_key: str, key: str) -> DataFrame:
@@ -58,21 +67,16 @@ def member_keys(dim: DataFrame, member: str, key: str) -> DataFrame:
     return consecutive_ids(dim.select(member).distinct(), [member], 0, key)
 
 
-def resolve_dimension_keys(
-    fact: DataFrame,
-    locations: DataFrame,
-    dim_product: DataFrame,
-    dim_condition: DataFrame,
-    dim_buying_option: DataFrame,
-) -> DataFrame:
+def resolve_dimension_keys(fact: DataFrame, *dimensions: DataFrame) -> DataFrame:
     """Replace the fact's text attributes with surrogate keys; rows with any
     member missing from its dimension are dropped. Money becomes decimal(18,2),
-    rounded half up to cents. Marketplace, currency and seller keys are 1."""
-    loc = locations.select("location_name", "location_key")
-    prod = member_keys(dim_product, "product_type", "product_key")
-    cond = member_keys(dim_condition, "condition_name", "condition_key")
-    opt = member_keys(dim_buying_option, "buying_option", "buying_option_key")
-    joined = fact.join(loc, "location_name").join(prod, "product_type").join(cond, "condition_name").join(opt, "buying_option")
+    rounded half up to cents. Marketplace, currency and seller keys are 1.
+
+    ``dimensions`` are the keyed location, product, condition and buying option
+    dimensions, each with its member and key columns (see ``KEYED_DIMENSIONS``)."""
+    joined = fact
+    for (member, key, _), keyed in zip(KEYED_DIMENSIONS.values(), dimensions, strict=True):
+        joined = joined.join(keyed.select(member, key), member)
     return joined.select(
         "item_id",
         "collection_timestamp",
@@ -138,6 +142,44 @@ def warehouse_sanity(fact: DataFrame, daily: DataFrame, dim_city: DataFrame) ->
     return rows.select("c.*")
 
 
+def extend_dimensions(
+    spark: SparkSession, root: str, location_keys: DataFrame, silver_listings: DataFrame
+) -> list[DataFrame]:
+    """Add the members that are new in silver to the keyed dimensions stored under
+    ``root``, and return the stored dimensions in the order of ``KEYED_DIMENSIONS``.
+
+    Stored members are never renumbered or rewritten: each load appends its new
+    members alone, so the keys in stored facts stay valid. The location dimension
+    starts from ``location_keys``, the others start empty.
+    """
+    stored = []
+    for name, (member, key, members_of) in KEYED_DIMENSIONS.items():
+        path = os.path.join(root, name)
+        incoming = members_of(silver_listings)
+        if table_exists(spark, path):
+            existing, new_only = spark.read.parquet(path), F.col("is_new")
+        elif name == "dim_location":
+            existing, new_only = location_keys.select(*LOCATION_COLUMNS), F.lit(True)
+        else:
+            existing, new_only = spark.createDataFrame([], f"{key} bigint, {member} string"), F.lit(True)
+        keyed = assign_surrogate_keys(existing, incoming, member, key)
+        keyed.where(new_only).drop("is_new").write.mode("append").parquet(path)
+        stored.append(spark.read.parquet(path))
+    return stored
+
+
+def _insert_facts(spark: SparkSession, root: str, silver_listings: DataFrame, dimensions: list[DataFrame]) -> None:
+    """Store key-resolved listings whose item and timestamp the fact lacks."""
+    upsert_table(
+        spark,
+        os.path.join(root, "fact_listings"),
+        resolve_dimension_keys(gold.fact_listings(silver_listings), *dimensions),
+        "date_key",
+        os.path.join(root, "_staging", "fact_listings"),
+        lambda current, batch: insert_if_absent(current, batch, FACT_KEYS),
+    )
+
+
 def load_surrogate_star(
     spark: SparkSession,
     root: str,
@@ -145,41 +187,60 @@ def load_surrogate_star(
     silver_listings: DataFrame,
     daily: DataFrame,
 ) -> DataFrame:
-    """Load the keyed warehouse under ``root``: keyed locations, the calendar,
+    """Load the keyed warehouse under ``root``: keyed dimensions, the calendar,
     daily weather (column upsert into the stored table) and key-resolved facts
     (inserted when their item and timestamp are new). Rerunning adds nothing.
-    Returns (table_name, rows) per stored table."""
-    fact = gold.fact_listings(silver_listings)
-    paths = {name: os.path.join(root, name) for name in ("dim_location", "dim_calendar", "dim_weather", "fact_listings")}
-    staging = os.path.join(root, "_staging")
-
-    # Keys stay stable across loads: once stored, the stored dimension is the
-    # set of existing members.
-    existing = spark.read.parquet(paths["dim_location"]) if table_exists(spark, paths["dim_location"]) else location_keys
-    locations = assign_location_keys(existing, gold.dim_location(silver_listings)).drop("is_new")
-    locations.write.mode("overwrite").parquet(os.path.join(staging, "dim_location"))
-    spark.read.parquet(os.path.join(staging, "dim_location")).write.mode("overwrite").parquet(paths["dim_location"])
-    dim_calendar(fact).write.mode("overwrite").parquet(paths["dim_calendar"])
-
-    upsert_table(spark, paths["dim_weather"], daily, "date", os.path.join(staging, "dim_weather"), upsert_daily_weather)
-    keyed = resolve_dimension_keys(
-        fact,
-        spark.read.parquet(paths["dim_location"]),
-        gold.dim_product(silver_listings),
-        gold.dim_condition(silver_listings),
-        gold.dim_buying_option(silver_listings),
-    )
-    upsert_table(
-        spark,
-        paths["fact_listings"],
-        keyed,
-        "date_key",
-        os.path.join(staging, "fact_listings"),
-        lambda current, batch: insert_if_absent(current, batch, FACT_KEYS),
-    )
+    Returns (table_name, rows) for locations, calendar, weather and facts."""
+    dimensions = extend_dimensions(spark, root, location_keys, silver_listings)
+    calendar = dim_calendar(gold.fact_listings(silver_listings))
+    calendar.write.mode("overwrite").parquet(os.path.join(root, "dim_calendar"))
+    staging = os.path.join(root, "_staging", "dim_weather")
+    upsert_table(spark, os.path.join(root, "dim_weather"), daily, "date", staging, upsert_daily_weather)
+    _insert_facts(spark, root, silver_listings, dimensions)
     out = None
-    for name, path in paths.items():
-        one = spark.read.parquet(path).agg(F.count(F.lit(1)).alias("rows")).select(F.lit(name).alias("table_name"), "rows")
+    for name in ("dim_location", "dim_calendar", "dim_weather", "fact_listings"):
+        rows = spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
+        one = rows.select(F.lit(name).alias("table_name"), "rows")
         out = one if out is None else out.unionByName(one)
     return out
 
+
+def load_located_warehouse(
+    spark: SparkSession,
+    root: str,
+    location_keys: DataFrame,
+    silver_listings: DataFrame,
+    prefix_weather: DataFrame | None = None,
+) -> None:
+    """Load the keyed warehouse with weather stored by date and location key.
+
+    ``prefix_weather`` has one row per (zip_prefix, date) with rain_sum and
+    temperature_mean; every stored location with that prefix gets its values, and
+    a later load replaces them. Listings are inserted if absent. Loading the same
+    input again changes nothing.
+    """
+    dimensions = extend_dimensions(spark, root, location_keys, silver_listings)
+    if prefix_weather is not None:
+        located = dimensions[0].select("location_key", "zip_prefix").join(prefix_weather, "zip_prefix")
+        upsert_table(
+            spark,
+            os.path.join(root, "weather_by_location"),
+            located.select(*LOCATION_WEATHER_KEYS, "rain_sum", "temperature_mean"),
+            "date",
+            os.path.join(root, "_staging", "weather_by_location"),
+            lambda current, batch: merge_by_key(current, batch, LOCATION_WEATHER_KEYS),
+        )
+    _insert_facts(spark, root, silver_listings, dimensions)
+
+
+def read_located_listings(spark: SparkSession, root: str) -> DataFrame:
+    """Stored listings with each text looked up through its key, and the weather
+    of their location on their date (NULL where none is stored)."""
+    rows = spark.read.parquet(os.path.join(root, "fact_listings"))
+    columns = []
+    for name, (member, key, _) in KEYED_DIMENSIONS.items():
+        rows = rows.join(spark.read.parquet(os.path.join(root, name)).select(key, member), key)
+        columns += [key, member]
+    weather = spark.read.parquet(os.path.join(root, "weather_by_location")).withColumnRenamed("date", "date_key")
+    joined = rows.join(weather, ["date_key", "location_key"], "left")
+    return joined.select(*FACT_KEYS, *columns, "price", "rain_sum", "temperature_mean")

@@ -48,6 +48,15 @@ def daily_weather(silver_weather: DataFrame) -> DataFrame:
     )
 
 
+def prefix_weather(silver_weather: DataFrame) -> DataFrame:
+    """Rain total and mean temperature per ZIP prefix and date."""
+    return (
+        silver_weather.where(F.col("postal_prefix").isNotNull())
+        .groupBy(F.col("postal_prefix").alias("zip_prefix"), F.to_date("time").alias("date"))
+        .agg(F.sum("rain").alias("rain_sum"), F.avg("temperature_2m").alias("temperature_mean"))
+    )
+
+
 def listings_by_measured_weather(fact: DataFrame, silver_weather: DataFrame) -> DataFrame:
     """Listings per day and ZIP prefix, labelled with that prefix's measured daily bucket.
 
@@ -60,12 +69,7 @@ def listings_by_measured_weather(fact: DataFrame, silver_weather: DataFrame) ->
         .groupBy(F.col("date_key").alias("date"), "zip_prefix")
         .agg(F.count(F.lit(1)).alias("listings_count"))
     )
-    weather = (
-        silver_weather.where(F.col("postal_prefix").isNotNull())
-        .groupBy(F.col("postal_prefix").alias("zip_prefix"), F.to_date("time").alias("date"))
-        .agg(F.sum("rain").alias("rain_sum"), F.avg("temperature_2m").alias("temperature_mean"))
-    )
-    joined = listings.join(weather, ["date", "zip_prefix"], "left")
+    joined = listings.join(prefix_weather(silver_weather), ["date", "zip_prefix"], "left")
     return joined.select(
         "date",
         "zip_prefix",

@@ -409,7 +409,11 @@ def resolve_dimension_keys(spark, root):
     s_l = _silver_listings(spark, root)
     locations = warehouse.assign_location_keys(table(spark, root, "location_keys"), gold.dim_location(s_l))
     return warehouse.resolve_dimension_keys(
-        gold.fact_listings(s_l), locations, gold.dim_product(s_l), gold.dim_condition(s_l), gold.dim_buying_option(s_l)
+        gold.fact_listings(s_l),
+        locations,
+        warehouse.member_keys(gold.dim_product(s_l), "product_type", "product_key"),
+        warehouse.member_keys(gold.dim_condition(s_l), "condition_name", "condition_key"),
+        warehouse.member_keys(gold.dim_buying_option(s_l), "buying_option", "buying_option_key"),
     )
 
 

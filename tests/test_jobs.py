@@ -273,6 +273,34 @@ def test_second_surrogate_star_load_changes_no_counts(spark, sf001, scratch):
     assert first["dim_calendar"] == 366
 
 
+def test_members_keep_their_keys_when_the_warehouse_grows(spark, scratch):
+    from skymart.operators.warehouse import load_located_warehouse, read_located_listings
+
+    place = "{'postalCode': '021**', 'country': 'US'}"
+    keys = spark.createDataFrame([(7, place, None, "021", "US")],
+                                 "location_key bigint, location_name string, state_code string, zip_prefix string, country_code string")
+    first = listings(spark, {"item_id": "b", "product_type": "rain poncho"})
+    both = first.unionByName(listings(
+        spark,
+        {"item_id": "a", "product_type": "air cooler", "ingest_id": 2},  # sorts before the stored product
+        {"item_id": "b", "price": 99.0, "ingest_id": 3},  # already stored, so its price stays
+        {"item_id": "c", "condition": None, "ingest_id": 4},  # no condition to look up
+        {"item_id": "d", "item_location": "Elsewhere, TX 75001", "price": 1.005, "ingest_id": 5},
+    ))
+    rain = spark.createDataFrame([("021", dt.date(2025, 10, 1), 3.5, 12.0)],
+                                 "zip_prefix string, date date, rain_sum double, temperature_mean double")
+    load_located_warehouse(spark, scratch, keys, silver.clean_listings(first))
+    for _ in range(2):  # the second time changes nothing
+        load_located_warehouse(spark, scratch, keys, silver.clean_listings(both), rain)
+        got = {r.item_id: r for r in read_located_listings(spark, scratch).collect()}
+        assert {i: (r.location_key, r.product_key, r.product_type, float(r.price), r.rain_sum) for i, r in got.items()} == {
+            "a": (7, 2, "air cooler", 10.0, 3.5),
+            "b": (7, 1, "rain poncho", 10.0, 3.5),
+            "d": (8, 1, "rain poncho", 1.01, None),
+        }
+        assert read_located_listings(spark, scratch).count() == 3
+
+
 def test_store_append_reads_back_old_rows_plus_new(spark, sf001, scratch):
     from skymart.operators.ingest import extract_listings
     from skymart.session import table
