@@ -26,3 +26,19 @@ CUSTOM_SQL_CHECK_SQL = "WITH" + SILVER_LISTINGS_CTE + """
 SELECT 'fact_listings' AS table_name, 'positive_price' AS check_name,
   CAST(count_if(price_cleaned <= 0) AS BIGINT) AS failures, count_if(price_cleaned <= 0) = 0 AS passed
 FROM silver_listings WHERE price_cleaned IS NOT NULL"""
+
+RECONCILE_LISTINGS_SQL = """
+WITH judged AS (
+  SELECT CAST(loaded_at AS DATE) AS load_date, price,
+    CASE WHEN item_id IS NULL OR item_id = '' THEN 'no_item' WHEN collection_timestamp IS NULL THEN 'no_time'
+         WHEN price <= 0 THEN 'bad_price' ELSE 'valid' END AS fate,
+    row_number() OVER (
+      PARTITION BY item_id, collection_timestamp, price IS NULL OR price > 0 ORDER BY loaded_at DESC, ingest_id) AS rn
+  FROM listing_snapshots
+)
+SELECT load_date, CAST(count(*) AS BIGINT) AS landed, CAST(count_if(fate = 'no_item') AS BIGINT) AS no_item,
+  CAST(count_if(fate = 'no_time') AS BIGINT) AS no_time, CAST(count_if(fate = 'bad_price') AS BIGINT) AS bad_price,
+  CAST(count_if(fate = 'valid' AND rn > 1) AS BIGINT) AS superseded,
+  CAST(count_if(fate = 'valid' AND rn = 1 AND price IS NULL) AS BIGINT) AS unpriced,
+  CAST(count_if(fate = 'valid' AND rn = 1 AND price IS NOT NULL) AS BIGINT) AS in_fact
+FROM judged GROUP BY load_date"""

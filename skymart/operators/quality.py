@@ -73,7 +73,8 @@ def _check_rows(counts: DataFrame, table_name: str, checks: Sequence[str]) -> Da
 
 
 def weather_row_failures() -> Column:
-    """True for a row failing a row-level weather check (NaN counts as NULL)."""
+    """True for a row failing a row-level weather check (NaN counts as NULL, and
+    rain that wasn't measured passes)."""
     t = R.nan_to_null("temperature_2m")
     lo, hi = TEMPERATURE_RANGE
     return (
@@ -82,7 +83,7 @@ def weather_row_failures() -> Column:
         | t.isNull()
         | F.col("city").isNull()
         | ~t.between(lo, hi)
-        | (R.nan_to_null("rain") < 0)
+        | F.coalesce(R.nan_to_null("rain") < 0, F.lit(False))
     )
 
 

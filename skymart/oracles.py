@@ -96,6 +96,11 @@ def oracle_queries() -> dict[str, str]:
         "append_bronze_weather": sources_sql.APPEND_BRONZE_WEATHER_SQL,
         "query_gold": collection_sql.QUERY_GOLD_SQL,
         "custom_sql_check": collection_sql.CUSTOM_SQL_CHECK_SQL,
+        "reconcile_listings": collection_sql.RECONCILE_LISTINGS_SQL,
+        "seller_performance_by_state": questions_sql.SELLER_PERFORMANCE_BY_STATE_SQL,
+        "listings_by_station_day": weather_sql.LISTINGS_BY_STATION_DAY_SQL,
+        "demand_by_measured_weather": weather_sql.DEMAND_BY_MEASURED_WEATHER_SQL,
+        "weather_gaps": weather_sql.WEATHER_GAPS_SQL,
     }
 
 

@@ -185,6 +185,32 @@ def seller_performance(fact: DataFrame, weighted: bool = True) -> DataFrame:
     )
 
 
+def seller_performance_by_state(fact: DataFrame, postal_prefixes: DataFrame) -> DataFrame:
+    """Listings, items, price, feedback and share per state, seller tiers and bucket.
+
+    The state is the one the prefix lookup names (repeated lookup rows count once);
+    listings without a known state are left out. Each listing counts once.
+    """
+    states = postal_prefixes.where(F.col("state_code").isNotNull()).select(
+        F.col("postal_prefix").alias("zip_prefix"), "state_code"
+    )
+    rows = location_parts(bucketed(fact)).drop("state_code").join(states.distinct(), "zip_prefix")
+    keys = ["state_code", "feedback_score_tier", "feedback_percentage_tier", BUCKET]
+    tiered = rows.withColumns(
+        {
+            "feedback_score_tier": R.score_tier("seller_feedback_score"),
+            "feedback_percentage_tier": R.percentage_tier("seller_feedback_percentage"),
+        }
+    )
+    groups = tiered.groupBy(*keys).agg(
+        F.count(F.lit(1)).alias("listings"),
+        F.count_distinct("item_id").alias("unique_items"),
+        F.avg("price").alias("avg_price"),
+        F.avg("seller_feedback_score").alias("avg_feedback_score"),
+    )
+    return groups.withColumn("market_share_percent", share_of_total("listings", ["state_code", BUCKET]))
+
+
 def listing_quality(fact: DataFrame) -> DataFrame:
     """Q6: title length statistics and a quality score per bucket and option complexity."""
     rows = bucketed(fact).where(F.col("buying_option").isNotNull() & (F.col("buying_option") != ""))

@@ -150,3 +150,18 @@ SELECT product_type, weather_bucket, listings, avg_price,
   coalesce(ship, 0.0) AS avg_paid_shipping, 100.0 * titled / listings AS title_completeness
 FROM groups WHERE listings >= 5"""
 
+
+SELLER_PERFORMANCE_BY_STATE_SQL = "WITH" + BUCKETED_CTE + """,
+states AS (SELECT DISTINCT postal_prefix, state_code FROM postal_prefixes WHERE state_code IS NOT NULL),
+tiered AS (
+  SELECT b.*, s.state_code, """ + _TIERS + """
+  FROM bucketed b JOIN states s ON s.postal_prefix = """ + ZIP_EXPR.format(c="b.location_name") + """
+  WHERE b.location_name <> 'Unknown'
+),
+groups AS (
+  SELECT state_code, feedback_score_tier, feedback_percentage_tier, weather_bucket, CAST(count(*) AS BIGINT) AS listings,
+    CAST(count(DISTINCT item_id) AS BIGINT) AS unique_items, avg(price) AS avg_price,
+    avg(seller_feedback_score) AS avg_feedback_score
+  FROM tiered GROUP BY ALL
+)
+SELECT *, 100.0 * listings / sum(listings) OVER (PARTITION BY state_code, weather_bucket) AS market_share_percent FROM groups"""

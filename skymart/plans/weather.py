@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.functions import rules as R
+from skymart.functions.stats import combine_single_rows
 from skymart.operators.gold import location_parts
+from skymart.operators.quality import weather_row_failures
 
 
 def measured_weather_bucket(silver_weather: DataFrame) -> DataFrame:
@@ -80,6 +82,99 @@ def listings_by_measured_weather(fact: DataFrame, silver_weather: DataFrame) ->
     )
 
 
+def listings_by_station_day(fact: DataFrame, silver_weather: DataFrame, stations: DataFrame) -> DataFrame:
+    """Listings at each station's ZIP prefix per day, with the station city's weather.
+
+    Each listing counts once. Of stations that share a prefix, the one with the
+    smallest id takes its listings.
+    """
+    named = stations.groupBy(F.col("postal_prefix").alias("zip_prefix")).agg(F.min_by("city", "station_id").alias("city"))
+    listings = (
+        location_parts(fact)
+        .join(named, "zip_prefix")
+        .groupBy("city", F.col("date_key").alias("date"))
+        .agg(F.count(F.lit(1)).alias("listings_count"), F.count_distinct("item_id").alias("unique_items"))
+    )
+    daily = daily_weather(silver_weather).select("city", "date", "rain_sum", "temperature_mean")
+    return listings.join(daily, ["city", "date"], "left").select(
+        "city",
+        "date",
+        "listings_count",
+        "unique_items",
+        "rain_sum",
+        "temperature_mean",
+        R.measured_bucket("rain_sum", "temperature_mean").alias("measured_bucket"),
+    )
+
+
+def demand_by_measured_weather(fact: DataFrame, silver_weather: DataFrame) -> DataFrame:
+    """Listings of each product per day of exposure to each kind of measured weather.
+
+    The exposure is the number of (ZIP prefix, date) pairs with that weather, with or
+    without listings, on dates that have listings anywhere. A demand index of 1 means
+    as many listings a day as the product has over all weather.
+    """
+    dates = fact.select(F.col("date_key").alias("date")).distinct()
+    places = prefix_weather(silver_weather).join(dates, "date", "left_semi").select(
+        "zip_prefix", "date", R.measured_bucket("rain_sum", "temperature_mean").alias("measured_bucket")
+    )
+    # At most one row per kind of weather.
+    exposure = places.groupBy("measured_bucket").agg(F.count(F.lit(1)).alias("place_days"))
+    exposure = exposure.agg(
+        F.collect_list(F.struct("measured_bucket", "place_days")).alias("exposure"), F.sum("place_days").alias("all_days")
+    )
+    listings = (
+        location_parts(fact)
+        .where(F.col("product_type") != "Unknown")
+        .groupBy("product_type", "zip_prefix", F.col("date_key").alias("date"))
+        .agg(F.count(F.lit(1)).alias("listings"), F.sum("price").alias("total_price"))
+    )
+    keys = ["product_type", "measured_bucket"]
+    found = listings.join(places, ["zip_prefix", "date"]).groupBy(*keys).agg(
+        F.sum("listings").alias("listings"), F.sum("total_price").alias("total_price")
+    )
+    products = found.groupBy("product_type").agg(F.sum("listings").alias("all_listings"))
+    pairs = combine_single_rows(products, exposure).select("*", F.inline("exposure")).join(found, keys, "left")
+    count = F.coalesce("listings", F.lit(0))
+    return pairs.select(
+        *keys,
+        "place_days",
+        count.alias("listings"),
+        (count / F.col("place_days")).alias("listings_per_day"),
+        (count / F.col("place_days") / (F.col("all_listings") / F.col("all_days"))).alias("demand_index"),
+        (F.col("total_price") / F.col("listings")).alias("avg_price"),
+    )
+
+
+def weather_gaps(silver_weather: DataFrame, stations: DataFrame) -> DataFrame:
+    """Stretches of hours without a usable reading, per station city, to fetch again.
+
+    An hour is usable if one of its rows passes the row checks of a weather load. The
+    gaps lie between neighbouring usable hours, with the hours just outside the whole
+    time range standing in at both ends.
+    """
+    hour_number = F.unix_date(F.to_date("time")) * F.lit(24).cast("bigint") + F.hour("time")
+    hours = silver_weather.withColumn("hour", hour_number)
+    cities = stations.select("city").distinct()
+    span = hours.agg(F.min("hour").alias("first"), F.max("hour").alias("last"))
+    outside = combine_single_rows(cities, span).where(F.col("first").isNotNull())
+    outside = outside.select("city", F.explode(F.array(F.col("first") - 1, F.col("last") + 1)).alias("hour"))
+    usable = hours.where(~weather_row_failures()).join(cities, "city", "left_semi").select("city", "hour").distinct()
+    following = F.lead("hour").over(Window.partitionBy("city").orderBy("hour"))
+    gaps = usable.unionByName(outside).withColumn("next", following).where(F.col("next") > F.col("hour") + 1)
+
+    def wall_clock(hour):
+        day = F.date_from_unix_date(F.floor(hour / 24).cast("int")).cast("timestamp_ntz")
+        return day + F.make_dt_interval(F.lit(0), F.pmod(hour, F.lit(24)).cast("int"))
+
+    return gaps.select(
+        "city",
+        wall_clock(F.col("hour") + 1).alias("gap_start"),
+        wall_clock(F.col("next") - 1).alias("gap_end"),
+        (F.col("next") - F.col("hour") - 1).alias("missing_hours"),
+    )
+
+
 def city_temperature(archive: DataFrame, temperature: str = "temperature_2m") -> DataFrame:
     """Stored row count and mean temperature (NULL and NaN ignored) per city."""
     return archive.groupBy("city").agg(

@@ -66,3 +66,55 @@ MEASURED_HAZARD_COUNTS_SQL = "WITH" + SILVER_WEATHER_CTE + """
 SELECT CAST(count(*) AS BIGINT) AS hours, CAST(count_if(temperature_2m >= 32) AS BIGINT) AS heat_hours,
   CAST(count_if(temperature_2m <= -5) AS BIGINT) AS cold_hours, CAST(count_if(rain > 10) AS BIGINT) AS heavy_rain_hours
 FROM silver_weather"""
+
+_LOCATED_CTE = """,
+located AS (
+  SELECT *, CASE WHEN location_name <> 'Unknown' THEN """ + ZIP_EXPR.format(c="location_name") + """ END AS zip_prefix
+  FROM fact_listings
+)"""
+
+LISTINGS_BY_STATION_DAY_SQL = "WITH" + FACT_LISTINGS_CTE + "," + DAILY_WEATHER_CTE + _LOCATED_CTE + """,
+listings AS (
+  SELECT s.city, l.date_key AS date, CAST(count(*) AS BIGINT) AS listings_count,
+    CAST(count(DISTINCT l.item_id) AS BIGINT) AS unique_items
+  FROM located l JOIN weather_stations s ON s.postal_prefix = l.zip_prefix
+  WHERE s.station_id = (SELECT min(station_id) FROM weather_stations o WHERE o.postal_prefix = s.postal_prefix)
+  GROUP BY s.city, l.date_key
+)
+SELECT l.*, d.rain_sum, d.temperature_mean, """ + MEASURED_BUCKET_CASE.format(r="d.rain_sum", t="d.temperature_mean") + """
+FROM listings l LEFT JOIN daily_weather d ON d.city = l.city AND d.date = l.date"""
+
+DEMAND_BY_MEASURED_WEATHER_SQL = "WITH" + FACT_LISTINGS_CTE + "," + SILVER_WEATHER_CTE + _LOCATED_CTE + """,
+places AS (
+  SELECT zip_prefix, date, """ + MEASURED_BUCKET_CASE.format(r="r", t="t") + """ AS measured_bucket
+  FROM (SELECT postal_prefix AS zip_prefix, CAST(time AS DATE) AS date, sum(rain) AS r, avg(temperature_2m) AS t
+        FROM silver_weather WHERE postal_prefix IS NOT NULL GROUP BY ALL)
+  WHERE date IN (SELECT date_key FROM fact_listings)
+),
+hits AS (
+  SELECT l.product_type, p.measured_bucket, l.price
+  FROM located l JOIN places p ON p.zip_prefix = l.zip_prefix AND p.date = l.date_key WHERE l.product_type <> 'Unknown'
+),
+exposure AS (SELECT measured_bucket, count(*) AS days FROM places GROUP BY measured_bucket),
+pairs AS (
+  SELECT p.product_type, e.measured_bucket, e.days, count(h.product_type) AS n, avg(h.price) AS avg_price
+  FROM (SELECT DISTINCT product_type FROM hits) p CROSS JOIN exposure e
+  LEFT JOIN hits h ON h.product_type = p.product_type AND h.measured_bucket = e.measured_bucket
+  GROUP BY ALL
+)
+SELECT product_type, measured_bucket, CAST(days AS BIGINT), CAST(n AS BIGINT), n / days,
+  (n / days) / (sum(n) OVER (PARTITION BY product_type) / (SELECT count(*) FROM places)), avg_price
+FROM pairs"""
+
+WEATHER_GAPS_SQL = "WITH" + SILVER_WEATHER_CTE + """,
+expected AS (
+  SELECT city, hour FROM (SELECT DISTINCT city FROM weather_stations)
+  CROSS JOIN (SELECT unnest(generate_series(date_trunc('hour', min(time)), max(time), INTERVAL 1 HOUR)) AS hour FROM silver_weather)
+),
+missing AS (
+  SELECT city, hour, hour - INTERVAL 1 HOUR * row_number() OVER (PARTITION BY city ORDER BY hour) AS run
+  FROM expected e WHERE NOT EXISTS (
+    SELECT 1 FROM silver_weather w WHERE w.city = e.city AND date_trunc('hour', w.time) = e.hour
+      AND weather_code IS NOT NULL AND temperature_2m BETWEEN -40 AND 50 AND coalesce(rain, 0) >= 0)
+)
+SELECT city, min(hour), max(hour), CAST(count(*) AS BIGINT) FROM missing GROUP BY city, run"""

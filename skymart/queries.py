@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from skymart.operators import gold, profiling, quality, silver, warehouse
 from skymart.operators.collection import collection_stats as _collection_stats
 from skymart.operators.collection import query_gold as _query_gold
+from skymart.operators.collection import reconcile_listings as _reconcile_listings
 from skymart.operators.collection import zip_to_city as _zip_to_city
 from skymart.operators.ingest import extract_listings as _extract, filter_search_scope as _scope
 from skymart.operators.ingest import new_items as _new_items
@@ -182,6 +183,10 @@ def seller_performance_unweighted(spark, root):
     return Q.seller_performance(_fact(spark, root, *SELLERS), weighted=False)
 
 
+def seller_performance_by_state(spark, root):
+    return Q.seller_performance_by_state(_fact(spark, root, *SELLERS, "location_name"), table(spark, root, "postal_prefixes"))
+
+
 def listing_quality(spark, root):
     return Q.listing_quality(_fact(spark, root, "weather_category", "buying_option", "title_length", "item_id"))
 
@@ -263,6 +268,20 @@ def listings_by_measured_weather(spark, root):
     return W.listings_by_measured_weather(_fact(spark, root, "date_key", "location_name"), _silver_weather(spark, root))
 
 
+def listings_by_station_day(spark, root):
+    fact = _fact(spark, root, "item_id", "date_key", "location_name")
+    return W.listings_by_station_day(fact, _silver_weather(spark, root), table(spark, root, "weather_stations"))
+
+
+def demand_by_measured_weather(spark, root):
+    fact = _fact(spark, root, "date_key", "product_type", "location_name", "price")
+    return W.demand_by_measured_weather(fact, _silver_weather(spark, root))
+
+
+def weather_gaps(spark, root):
+    return W.weather_gaps(_silver_weather(spark, root), table(spark, root, "weather_stations"))
+
+
 def city_temperature(spark, root):
     return W.city_temperature(_observations(spark, root))
 
@@ -388,6 +407,10 @@ def collection_stats(spark, root):
     return _collection_stats(_bronze(spark, root))
 
 
+def reconcile_listings(spark, root):
+    return _reconcile_listings(_bronze(spark, root))
+
+
 def zip_to_city(spark, root):
     return _zip_to_city(gold.dim_location(_silver_listings(spark, root, "item_location_cleaned")), table(spark, root, "postal_prefixes"))
 
