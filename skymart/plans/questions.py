@@ -58,10 +58,8 @@ def listing_impact(fact: DataFrame, approx: bool = False) -> DataFrame:
     )
 
 
-def listing_impact_east_coast(
-    fact: DataFrame, postal_prefixes: DataFrame, states=R.EAST_COAST_STATES
-) -> DataFrame:
-    """Q1 over listings whose ZIP prefix lies in one of the given states.
+def in_region(fact: DataFrame, postal_prefixes: DataFrame, states=R.EAST_COAST_STATES) -> DataFrame:
+    """Fact rows whose ZIP prefix lies in one of the given states.
 
     The prefix comes from the location dimension's rule; the state from the
     prefix lookup (repeated lookup rows count once). Rows without a prefix or
@@ -74,16 +72,22 @@ def listing_impact_east_coast(
     )
     located = location_parts(fact).where(F.col("zip_prefix").isNotNull())
     kept = located.join(in_states, "zip_prefix", "left_semi")
-    return listing_impact(kept.select(*fact.columns))
+    return kept.select(*fact.columns)
+
+
+def listing_impact_east_coast(fact: DataFrame, postal_prefixes: DataFrame) -> DataFrame:
+    """Q1 over listings in the East Coast states."""
+    return listing_impact(in_region(fact, postal_prefixes))
 
 
 def pricing_behavior(
-    fact: DataFrame, dim_product: DataFrame | None = None, approx: bool = False
+    fact: DataFrame, dim_product: DataFrame | None = None, approx: bool = False, sample: bool = False
 ) -> DataFrame:
     """Q2: price level and spread per product and weather bucket.
 
     The median is exact by default (mean of the two middle prices); with
-    ``approx`` it is a price whose rank is within 1/10000 of the middle.
+    ``approx`` it is a price whose rank is within 1/10000 of the middle. With
+    ``sample`` the deviation is the sample one, NULL for a single row.
     """
     rows = _known_products(bucketed(fact), dim_product)
     keys = ["product_type", BUCKET]
@@ -92,7 +96,7 @@ def pricing_behavior(
         F.min("price").alias("min_price"),
         F.max("price").alias("max_price"),
         F.count(F.lit(1)).alias("listings"),
-        F.stddev_pop("price").alias("price_stddev"),
+        (F.stddev_samp if sample else F.stddev_pop)("price").alias("price_stddev"),
     ]
     if approx:
         return rows.groupBy(*keys).agg(
@@ -142,7 +146,7 @@ def category_demand(fact: DataFrame, dim_product: DataFrame | None = None) -> Da
     )
 
 
-def seller_performance(fact: DataFrame, weighted: bool = True) -> DataFrame:
+def seller_performance(fact: DataFrame, weighted: bool = True, whole: DataFrame | None = None) -> DataFrame:
     """Q5: listings, items, price and bucket share per seller score and percentage tier.
 
     The weighted form reproduces a self-join of the fact on (score, percentage)
@@ -151,6 +155,7 @@ def seller_performance(fact: DataFrame, weighted: bool = True) -> DataFrame:
     materialising that join, rows are aggregated per (pair, bucket) first and
     the weight is applied to the aggregates, so the work stays linear in the
     fact however many rows share a pair. ``weighted=False`` gives true counts.
+    When ``fact`` is a part of all listings, ``whole`` are the rows that ``m`` counts.
     """
     score, pct = "seller_feedback_score", "seller_feedback_percentage"
     tiers = [
@@ -165,7 +170,10 @@ def seller_performance(fact: DataFrame, weighted: bool = True) -> DataFrame:
         per_pair = fact.groupBy(score, pct, in_scope.alias("in_scope"), R.category_bucket().alias(BUCKET)).agg(
             F.count(F.lit(1)).alias("n"), F.sum("price").alias("s")
         )
-        weights = per_pair.groupBy(score, pct).agg(F.sum("n").alias("m"))
+        if whole is None:
+            weights = per_pair.groupBy(score, pct).agg(F.sum("n").alias("m"))
+        else:
+            weights = whole.groupBy(score, pct).agg(F.count(F.lit(1)).alias("m"))
         weighted_rows = per_pair.where("in_scope").join(weights, [score, pct])
         totals = weighted_rows.groupBy(*tiers, BUCKET).agg(
             F.sum(F.col("n") * F.col("m")).alias("listings"),
@@ -211,14 +219,16 @@ def seller_performance_by_state(fact: DataFrame, postal_prefixes: DataFrame) ->
     return groups.withColumn("market_share_percent", share_of_total("listings", ["state_code", BUCKET]))
 
 
-def listing_quality(fact: DataFrame) -> DataFrame:
-    """Q6: title length statistics and a quality score per bucket and option complexity."""
+def listing_quality(fact: DataFrame, sample: bool = False) -> DataFrame:
+    """Q6: title length statistics and a quality score per bucket and option complexity.
+
+    With ``sample`` the deviation is the sample one, NULL for a single row."""
     rows = bucketed(fact).where(F.col("buying_option").isNotNull() & (F.col("buying_option") != ""))
     groups = rows.groupBy(BUCKET, R.option_complexity("buying_option").alias("option_complexity")).agg(
         F.avg("title_length").alias("avg_title_length"),
         F.min("title_length").alias("min_title_length"),
         F.max("title_length").alias("max_title_length"),
-        F.stddev_pop("title_length").alias("title_length_stddev"),
+        (F.stddev_samp if sample else F.stddev_pop)("title_length").alias("title_length_stddev"),
         F.count(F.lit(1)).alias("listings"),
         F.count_distinct("item_id").alias("unique_items"),
     )

@@ -7,9 +7,14 @@ per-partition group limit before the shuffle; a global top-k is an ordered
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+import os
+
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from skymart.functions import rules as R
+from skymart.plans import questions
+
 BUCKET = "weather_bucket"
 
 
@@ -71,3 +76,44 @@ def sort_result(df: DataFrame, order) -> DataFrame:
     """
     cols = [F.col(c).asc_nulls_last() if asc else F.col(c).desc_nulls_last() for c, asc in order]
     return df.orderBy(*cols)
+
+
+def regional_report(
+    spark: SparkSession, fact: DataFrame, postal_prefixes: DataFrame, root: str, states=R.EAST_COAST_STATES
+) -> DataFrame:
+    """The first six questions over the listings of a region, as one table of measures.
+
+    Each question's result is written to its own folder under ``root``. The returned
+    table has a row per result row and measure: question, weather_bucket, the other
+    key columns as text (group_1, group_2), measure and value. Totals behind shares
+    are regional, deviations are sample ones, and a seller pair's weight counts the
+    listings of all regions. ``fact`` is read once per question, so pass a stored one.
+    """
+    region = questions.in_region(fact, postal_prefixes, states)
+    # question: its result and its key columns beside the bucket.
+    answers = {
+        "listing_impact": (questions.listing_impact(region), ["date"]),
+        "pricing_behavior": (questions.pricing_behavior(region, sample=True), ["product_type"]),
+        "shipping_choices": (questions.shipping_choices(region), []),
+        "category_demand": (questions.category_demand(region), ["product_type"]),
+        "seller_performance": (
+            questions.seller_performance(region, whole=fact), ["feedback_score_tier", "feedback_percentage_tier"],
+        ),
+        "listing_quality": (questions.listing_quality(region, sample=True), ["option_complexity"]),
+    }
+    report = None
+    for name, (answer, groups) in answers.items():
+        path = os.path.join(root, name)
+        answer.write.mode("overwrite").parquet(path)
+        measures = [c for c in answer.columns if c not in groups and c != questions.BUCKET]
+        texts = [F.col(c).cast("string") for c in groups] + [F.lit(None).cast("string")] * (2 - len(groups))
+        rows = spark.read.parquet(path).select(
+            F.lit(name).alias("question"),
+            questions.BUCKET,
+            *[t.alias(f"group_{i}") for i, t in enumerate(texts, 1)],
+            *[F.col(c).cast("double").alias(c) for c in measures],
+        )
+        keys = ["question", questions.BUCKET, "group_1", "group_2"]
+        long = rows.unpivot(keys, measures, "measure", "value")
+        report = long if report is None else report.unionByName(long)
+    return report

@@ -40,6 +40,9 @@ IMPACT = ("date_key", "weather_category", "item_id", "price")
 PRICING = ("product_type", "weather_category", "price")
 SELLERS = ("seller_feedback_score", "seller_feedback_percentage", "weather_category", "item_id", "price")
 ZIPS = ("weather_category", "location_name", "price")
+KPIS = (
+    "date_key", "product_type", "location_name", "price", "shipping_cost", "free_shipping", "seller_feedback_percentage",
+)
 SERVING = (
     "item_id", "date_key", "collection_timestamp", "product_type", "location_name", "price", "shipping_cost",
     "free_shipping", "seller_location", "seller_feedback_percentage", "weather_category",
@@ -226,6 +229,16 @@ def top_zips_per_bucket(spark, root):
     return reports.top_zips_per_bucket(zip_variation(spark, root), k=5)
 
 
+def regional_report(spark, root):
+    run = new_run_dir(spark, "regional-report")
+    fact_path = os.path.join(run, "fact_listings")
+    columns = {*IMPACT, *PRICING, *SELLERS, "location_name", "free_shipping", "shipping_cost", "buying_option", "title_length"}
+    _fact(spark, root, *columns).write.parquet(fact_path)
+    return reports.regional_report(
+        spark, spark.read.parquet(fact_path), table(spark, root, "postal_prefixes"), os.path.join(run, "report")
+    )
+
+
 # Serving views.
 
 
@@ -234,7 +247,7 @@ def listing_weather_full(spark, root):
 
 
 def listing_kpis_full(spark, root):
-    return serving.listing_kpis_full(listing_weather_full(spark, root))
+    return serving.listing_kpis_full(_fact(spark, root, *KPIS), _silver_weather(spark, root))
 
 
 def listing_weather_masked(spark, root):
@@ -242,7 +255,7 @@ def listing_weather_masked(spark, root):
 
 
 def listing_kpis_masked(spark, root):
-    return serving.listing_kpis_masked(listing_weather_masked(spark, root))
+    return serving.listing_kpis_masked(_fact(spark, root, *KPIS), _silver_weather(spark, root))
 
 
 # Measured weather.
@@ -478,7 +491,8 @@ def export_query_results(spark, root):
 
 def publish_serving_views(spark, root):
     run = new_run_dir(spark, "serving")
-    return serving.publish_for_audience(spark, _fact(spark, root, *SERVING), _silver_weather(spark, root), run)
+    s_l, s_w = _stored_silver(spark, root, run)
+    return serving.publish_for_audience(spark, gold.fact_listings(s_l, SERVING), s_w, os.path.join(run, "views"))
 
 
 def write_landing_batch(spark, root):

@@ -190,6 +190,53 @@ def test_limited_audience_gets_masked_views_only(spark, scratch):
     assert limited_cols.isdisjoint({"item_id", "price", "seller_location", "location_name"})
 
 
+def test_weather_gaps_join_hours_without_a_usable_reading(spark):
+    from skymart.plans.weather import weather_gaps
+
+    def at(hour, **changes):
+        return {"time": dt.datetime(2025, 10, 1) + dt.timedelta(hours=hour), **changes}
+
+    observed = weather(spark, at(0), at(1, rain=None), at(22, temperature_2m=63.0), at(24, rain=-1.0), at(25), at(26, city="Elsewhere"))
+    stations = spark.createDataFrame([("Bayview",), ("Hilltop",)], "city string")
+    start = dt.datetime(2025, 10, 1)
+    assert rows(weather_gaps(silver.clean_weather(observed), stations)) == [
+        ("Bayview", start + dt.timedelta(hours=2), start + dt.timedelta(hours=24), 23),
+        ("Bayview", start + dt.timedelta(hours=26), start + dt.timedelta(hours=26), 1),
+        ("Hilltop", start, start + dt.timedelta(hours=26), 27),
+    ]
+
+
+def test_regional_report_weighs_sellers_by_listings_of_all_regions(spark, scratch):
+    from skymart.operators import gold
+    from skymart.plans.reports import regional_report
+
+    fact = gold.fact_listings(silver.clean_listings(listings(
+        spark, {"item_id": "a", "price": 10.0}, {"item_id": "b", "price": 20.0},
+        {"item_id": "c", "item_location": "Elsewhere, TX 75001"},
+    )))
+    prefixes = spark.createDataFrame([("021", "MA"), ("021", "MA"), ("750", "TX")], "postal_prefix string, state_code string")
+    report = {(r.question, r.measure): r for r in regional_report(spark, fact, prefixes, scratch).collect()}
+    assert report["listing_impact", "listings"].value == 2 and report["listing_impact", "listings"].group_1 == "2025-10-01"
+    assert report["seller_performance", "listings"].value == 2 * 3
+    assert report["pricing_behavior", "price_stddev"].value == pytest.approx(50**0.5)
+    assert report["shipping_choices", "avg_paid_shipping_cost"].value is None
+    assert report["shipping_choices", "avg_paid_shipping_cost"].group_1 is None
+
+
+def test_every_landed_row_has_one_outcome(spark):
+    from skymart.operators.collection import reconcile_listings
+
+    later = dt.datetime(2025, 10, 3)
+    bronze = listings(
+        spark, {"item_id": "a"}, {"item_id": "a", "loaded_at": later}, {"item_id": ""}, {"item_id": None, "price": 0.0},
+        {"item_id": "b", "collection_timestamp": None}, {"item_id": "c", "price": -1.0}, {"item_id": "a ", "price": None},
+    )
+    assert rows(reconcile_listings(bronze)) == [
+        (dt.date(2025, 10, 1), 6, 2, 1, 1, 1, 1, 0),
+        (dt.date(2025, 10, 3), 1, 0, 0, 0, 0, 0, 1),
+    ]
+
+
 def test_streamed_silver_upsert_equals_batch_and_survives_replay(spark, scratch):
     source, table_path = os.path.join(scratch, "landing"), os.path.join(scratch, "silver")
     later = dt.datetime(2025, 10, 20)
