@@ -2,10 +2,12 @@
 
 import os
 
+import pytest
+from builders import listings
 from pyspark.sql import functions as F
 
 from skymart.operators.maintenance import merge_by_key, upsert_table, write_partitioned
-from skymart.sources.listing_csv import STORE_COLUMNS, parse_listing_lines
+from skymart.sources.listing_csv import STORE_COLUMNS, parse_listing_lines, store_lines, write_store_files
 from skymart.sources.text_csv import csv_fields
 from skymart.sources.weather_export import parse_export_lines
 from skymart.streaming.ingest import stream_new_items
@@ -55,3 +57,18 @@ def test_second_stream_keeps_the_history(spark, scratch, sf001):
     after = run("two")
     assert before < {r["item_id"] for r in after.collect()}
     assert after.groupBy("item_id").count().where(F.col("count") > 1).count() == 0
+
+
+def test_files_of_one_name_keep_their_own_headers(spark, scratch):
+    for folder, text in {"a": "item_id,price\nx,1.5\n", "b": "price,item_id\n2.5,y\n"}.items():
+        os.makedirs(os.path.join(scratch, folder))
+        with open(os.path.join(scratch, folder, "listings.csv"), "w", encoding="utf-8") as file:
+            file.write(text)
+    found = parse_listing_lines(store_lines(spark, scratch)).select("item_id", "price").collect()
+    assert sorted(tuple(r) for r in found) == [("x", 1.5), ("y", 2.5)]
+
+
+def test_a_text_with_a_line_break_is_refused_by_the_store(spark, scratch):
+    row = listings(spark, {"condition": "New\nin box"})
+    with pytest.raises(Exception, match="condition holds a line break"):
+        write_store_files(row, os.path.join(scratch, "store"))
