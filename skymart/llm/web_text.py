@@ -3,7 +3,7 @@
 A page is a sequence of tokens: opening tags with their place in the document, and
 runs of text. Tokens that have the same number of occurrences on every page of a host
 form an equivalence class. They are found without bringing pages together: each page
-adds ``occurrences * hash(page)`` to a token's sum, and tokens with equal sums have, but
+adds ``occurrences * hash(content)`` to a token's sum, and tokens with equal sums have, but
 for one case in 2**64, equal occurrence vectors. Classes that nearly all pages have are
 the host's template. What stands between template tokens are slots, and the slots of
 the article, not those of menus, adverts and the like, hold the main text.
@@ -15,15 +15,17 @@ import html
 import re
 from collections import Counter
 from collections.abc import Iterator
+from hashlib import blake2b
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from skymart.llm.tables import stored
 from skymart.llm.url_filter import host_of
 
-# A template needs so many pages, and a class in it such a share of them.
+# A template needs so many different pages, and a class in it such a share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.9
 # Parts that the pages of each host are dealt into to meet their template, so that a
 # host with very many pages is read by many tasks.
@@ -86,27 +88,34 @@ def _key(kind: str, place: str, value: str) -> int:
 
 
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The tokens of each page with their counts, and a hash of them all as its content."""
     for batch in batches:
-        hosts, keys, sums = [], [], []
-        for host, page, number in zip(*(batch.column(n).to_pylist() for n in ("host", "html", "number")), strict=True):
+        contents, keys, numbers = [], [], []
+        for page in batch.column("html").to_pylist():
             counts = Counter(_key(*t) for t in tokens(page) if t[0] != "close" and t[2].strip())
-            hosts += [host] * len(counts)
-            keys += counts
-            # Half of the bits, so that sums over billions of pages stay exact.
-            sums += [n * (number & 0xFFFFFFFF) for n in counts.values()]
-        columns = [pa.array(hosts, pa.string()), pa.array(keys, pa.int64()), pa.array(sums, pa.int64())]
-        yield pa.RecordBatch.from_arrays(columns, ["host", "token", "vector"])
+            keys.append(sorted(counts))
+            numbers.append([counts[k] for k in keys[-1]])
+            both = np.array([keys[-1], numbers[-1]], np.int64).tobytes()
+            contents.append(int.from_bytes(blake2b(both, digest_size=8).digest(), "little", signed=True))
+        columns = [pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(numbers, pa.list_(pa.int64()))]
+        yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], ["host", "content", "tokens", "counts"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
     """(host, template): the tokens of each host's template, where it has enough pages.
 
-    Of the classes that nearly all pages have, those with one token are left out: it
-    takes two that always occur together to tell a template from a common phrase.
+    Pages with the same content count once: copies of an article would make it look
+    like a template. Of the classes that nearly all pages have, those with one token
+    are left out: it takes two that always occur together to tell a template from a
+    common phrase.
     """
-    seen = pages.mapInArrow(_occurrences, "host string, token long, vector long")
-    found = seen.groupBy("host", "token").agg(F.sum("vector").alias("vector"), F.count("*").alias("pages"))
-    sizes = pages.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= LEAST_PAGES)
+    seen = pages.mapInArrow(_occurrences, "host string, content long, tokens array<long>, counts array<long>")
+    different = stored(seen.dropDuplicates(["host", "content"]), "page-tokens")
+    each = different.select("host", "content", F.explode(F.arrays_zip("tokens", "counts")).alias("t"))
+    # Half of the bits, so that sums over billions of pages stay exact.
+    share = F.col("t.counts") * F.col("content").bitwiseAND(F.lit(0xFFFFFFFF))
+    found = each.groupBy("host", F.col("t.tokens").alias("token")).agg(F.sum(share).alias("vector"), F.count("*").alias("pages"))
+    sizes = different.groupBy("host").agg(F.count("*").alias("all")).where(F.col("all") >= LEAST_PAGES)
     common = found.join(sizes, "host").where(F.col("pages") >= LEAST_SHARE * F.col("all"))
     classes = common.groupBy("host", "vector").agg(F.collect_list("token").alias("tokens")).where(F.size("tokens") > 1)
     return classes.groupBy("host").agg(F.flatten(F.collect_list("tokens")).alias("template"))
@@ -173,8 +182,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     kept = pages.select(
         F.col("page_id").cast("long"), F.col("url").cast("string"), F.coalesce(F.col("html").cast("string"), F.lit("")).alias("html")
     ).withColumn("host", host_of(F.col("url")))
-    numbered = kept.where("host <> ''").select("host", "html", F.xxhash64("page_id", "url").alias("number"))
     dealt = kept.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
-    copies = templates(numbered).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
+    copies = templates(kept.where("host <> ''").select("host", "html")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
     found = dealt.join(copies, ["host", "part"], "left").select("page_id", "url", "html", "template")
     return found.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
