@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
 
 import numpy as np
@@ -15,6 +16,11 @@ from skymart.llm.words import SPACED, Words, mixed, slices
 # Words that a unit has at least. Shorter sentences are part of the next one; shorter
 # lines ("The end.") repeat by chance and are never removed.
 LEAST_WORDS = 5
+# Scripts without spaces between words: first and last character, and how many
+# characters count as a word.
+UNSPACED = [("\u0e00", "\u0eff", 4), ("\u1000", "\u109f", 4), ("\u1780", "\u17ff", 4), ("\u3041", "\u9fff", 2), ("\U00020000", "\U0003ffff", 2)]
+# Full stops after which no space need follow, with the quotes and brackets they close.
+STOPS = re.compile("(?:{})+(?:{})*".format(*("|".join(marks) for marks in ("。！？．｡।॥؟۔։።။។", "」』）】》”’"))).encode())
 
 UNITS = "doc_id long, text_key long, digest long, start long, stop long"
 
@@ -23,31 +29,60 @@ def _sums(values: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(values)])
 
 
+def _weights(data: np.ndarray) -> np.ndarray:
+    """For each byte the quarters of a word that the character it begins counts for, in
+    scripts without spaces."""
+    out = np.zeros(len(data), np.int64)
+    places = np.flatnonzero(data >= 0xE0)
+    if len(places):
+        code = np.zeros(len(places), np.int64)
+        for k in range(3):
+            code = code << 8 | data[np.minimum(places + k, len(data) - 1)]
+        for first, last, size in UNSPACED:
+            low, high = (int.from_bytes(c.encode()[:3], "big") for c in (first, last))
+            out[places[(code >= low) & (code <= high)]] = 4 // size
+    return out
+
+
+def _parts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Starts and ends of the words, cut after full stops inside them, and those stops."""
+    found = np.array([m.span() for m in STOPS.finditer(words.data)], np.int64).reshape(-1, 2)
+    stops = np.minimum(found[:, 1], words.text_starts[np.searchsorted(words.text_starts, found[:, 0], side="right")])
+    place = np.searchsorted(words.starts, stops, side="left") - 1
+    inside = stops[stops < words.ends[place]] if len(stops) else stops
+    return np.union1d(words.starts, inside), np.union1d(words.ends, inside), stops
+
+
 def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """A row per unit: a line, or a part of it that ends with a sentence."""
     for batch in batches:
         for part in slices(batch):
             words = Words(part.column("text"), SPACED)
-            n = len(words.hashes)
-            if not n:
+            if not len(words.hashes):
                 continue
-            owner, nexts = words.owners(), np.append(words.starts[1:], len(words.data))
+            begins, closes, marks = _parts(words)
+            n, text_first = len(begins), np.searchsorted(begins, words.text_starts)
+            owner = np.repeat(np.arange(len(part)), np.diff(text_first))
+            nexts = np.append(begins[1:], len(words.data))
             lines = _sums(words.data == 0x0A)
-            line_end = lines[nexts] > lines[words.ends]
-            line_end[words.first[1:][words.first[1:] > 0] - 1] = True
-            sentence_end = line_end | np.isin(words.data[words.ends - 1], list(b".!?"))
+            line_end = lines[nexts] > lines[closes]
+            line_end[text_first[1:][text_first[1:] > 0] - 1] = True
+            sentence_end = line_end | np.isin(words.data[closes - 1], list(b".!?")) | np.isin(closes, marks)
             ends = np.flatnonzero(sentence_end)
-            long = np.diff(np.concatenate([[-1], ends])) >= LEAST_WORDS
+            # Quarters of words up to each one.
+            weights = _sums(_weights(words.data))
+            sizes = _sums(np.maximum(4, weights[closes] - weights[begins]))
+            long = np.diff(sizes[np.concatenate([[0], ends + 1])]) >= 4 * LEAST_WORDS
             stops = ends[long | line_end[ends]] + 1
             starts = np.concatenate([[0], stops[:-1]])
             place = np.arange(n) - np.repeat(starts, stops - starts)
-            digests = np.add.reduceat(mixed(words.hashes + mixed(place.astype(np.uint64))), starts)
+            digests = np.add.reduceat(mixed(words.hash_range(begins, closes) + mixed(place.astype(np.uint64))), starts)
             chars = _sums((words.data & 0xC0) != 0x80)
             doc = owner[starts]
             base = chars[words.text_starts[doc]]
-            until = np.where(stops == words.first[doc + 1], words.text_starts[doc + 1], nexts[stops - 1])
-            first, last = chars[words.starts[starts]] - base, chars[until] - base
-            kept = np.flatnonzero(stops - starts >= LEAST_WORDS)
+            until = np.where(stops == text_first[doc + 1], words.text_starts[doc + 1], nexts[stops - 1])
+            first, last = chars[begins[starts]] - base, chars[until] - base
+            kept = np.flatnonzero(sizes[stops] - sizes[starts] >= 4 * LEAST_WORDS)
             rows = pa.array(doc[kept])
             yield pa.RecordBatch.from_arrays(
                 [
