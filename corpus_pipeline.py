@@ -32,9 +32,12 @@ def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group that shares four fifths of its 5-word shingles."""
+    """One document of each group that shares four fifths of its 5-word shingles, and one
+    row of each document. Rows without doc_id all stay."""
     dropped = near_duplicates(docs).where("not kept").select("doc_id")
-    return docs.join(dropped, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    left = docs.join(dropped, "doc_id", "left_anti").select(*DOCUMENT_COLUMNS)
+    once = left.where("doc_id is not null").withColumn("text_key", F.xxhash64("text")).dropDuplicates(["doc_id", "text_key"])
+    return once.select(*DOCUMENT_COLUMNS).union(left.where("doc_id is null"))
 
 
 def cut_repeats(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
