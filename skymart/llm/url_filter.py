@@ -79,7 +79,8 @@ def judge_urls(pages: DataFrame, rules: Sequence[tuple[str, str]]) -> DataFrame:
     known = lexical_features(parts.withColumn("found", matching_rule(F.col("host"), F.col("path"), rules)))
     blocked = (F.col("found.verdict") == "block").cast("double")
     labelled = known.where("found is not null").withColumn("label", blocked)
-    sample = labelled.orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
+    # One row a url, so that a url of very many pages doesn't fill the sample.
+    sample = labelled.drop("page_id").dropDuplicates(["url"]).orderBy(F.xxhash64("url"), "url").limit(TRAINING_URLS)
     # One row a suffix in the sample, so at most TRAINING_URLS rows.
     shares = sample.groupBy("suffix").agg(F.count("*").alias("n"), F.sum("label").alias("blocked")).collect()
     total, bad = sum(r["n"] for r in shares), sum(r["blocked"] for r in shares)
