@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 from skymart.llm import packing
 from skymart.llm.decontamination import contamination
+from skymart.llm.divergence import source_divergence
+from skymart.llm.exact_copies import exact_copies
 from skymart.llm.fingerprints import fingerprints
 from skymart.llm.language_model import score_documents
 from skymart.llm.licences import find_licences
@@ -97,3 +99,14 @@ def page_texts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def licence_notices(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The licence notices in all documents, by family."""
     return find_licences(table(spark, tables_dir, "documents"))
+
+
+def source_comparison(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and by which words."""
+    return source_divergence(table(spark, tables_dir, "documents"))
+
+
+def documents_with_copies(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For every document the one that stays of all with the same text."""
+    marked = exact_copies(spark, os.path.join(tables_dir, "documents.parquet"))
+    return marked.select("doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256"))
