@@ -61,13 +61,16 @@ def _rows(docs: DataFrame, digest) -> DataFrame:
 
 
 def remember_texts(spark: SparkSession, path: str, store: str, digest=sha256, files_per_step: int = FILES_PER_STEP) -> None:
-    """Read the files of the Parquet table at ``path`` that ``store`` doesn't know yet.
+    """Read the files of the Parquet table at ``path`` (a folder or one file) that ``store``
+    doesn't know yet.
 
     ``store`` is a folder that all executors share. It is made by the first call, whose
     ``spark.sql.shuffle.partitions`` it keeps for good.
     """
     schema = spark.read.parquet(path).schema
-    docs = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_step).parquet(path)
+    # Written as a pattern, the path of a single file is allowed too.
+    files = f"{path[:-1]}[{path[-1]}]"
+    docs = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_step).parquet(files)
     known = _rows(docs, digest).groupBy("digest").agg(F.min("rank").alias("keep"), F.count("*").alias("size"))
     sink = known.writeStream.outputMode("update").format("noop").option("checkpointLocation", store)
     with _settings(spark, DISK_STATE):
@@ -108,6 +111,6 @@ def mark_copies(spark: SparkSession, path: str, store: str, digest=sha256) -> Da
 
 def exact_copies(spark: SparkSession, path: str) -> DataFrame:
     """Mark the copies in a whole table with a store of its own."""
-    store = new_run_dir(spark, "text-store")
+    store, path = new_run_dir(spark, "text-store"), path.rstrip("/")
     remember_texts(spark, path, store)
     return mark_copies(spark, path, store)
