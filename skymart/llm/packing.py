@@ -9,6 +9,7 @@ length, and each takes the place that the plan has for its rank.
 from __future__ import annotations
 
 import os
+import re
 import zlib
 from array import array
 from collections.abc import Iterator
@@ -31,6 +32,9 @@ RANK_GROUPS = 512
 PIECES = "doc_id long, piece int, start long, length long, ids_crc32 long"
 PLACES = PIECES + ", sequence_id long, offset long"
 
+# White space beyond ASCII. Tokenizers take it for a space, so it may part a word in two.
+WIDE_SPACE = re.compile("[\x1c-\x1f\x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000]")
+
 _encoders: dict[int, WordEncoder] = {}
 
 
@@ -46,7 +50,8 @@ class WordEncoder:
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[bytes, bytes] = {}
         self.parts: dict[str, bytes] = {}
-        self.special = [t.content for t in self.tokenizer.get_added_tokens_decoder().values()]
+        special = [re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values()]
+        self.apart = re.compile("|".join([*special, WIDE_SPACE.pattern]))
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         """Unsigned 32-bit ids of each text, in the machine's (little-endian) order."""
@@ -63,11 +68,13 @@ class WordEncoder:
     def _learn(self, words: list[bytes]) -> None:
         """Encode ``words`` in one pass of the tokenizer's own steps before its model."""
         joined = b" ".join(words).decode()
-        if any(s in joined for s in self.special):
-            for word in words:
+        if self.apart.search(joined):
+            whole = [w for w in words if self.apart.search(w.decode())]
+            for word in whole:
                 ids = self.tokenizer.encode(word.decode(), add_special_tokens=False).ids
                 self.words[word] = np.array(ids, "<u4").tobytes()
-            return
+            words = list(set(words).difference(whole))
+            joined = b" ".join(words).decode()
         if self.tokenizer.normalizer:
             joined = self.tokenizer.normalizer.normalize_str(joined)
         if len(self.parts) > REMEMBERED:
