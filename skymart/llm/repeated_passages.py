@@ -7,7 +7,7 @@ from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from skymart.llm.tables import stored, without_spans
@@ -16,13 +16,16 @@ from skymart.llm.words import SPACED, Words, mixed, slices
 # Words that a unit has at least. Shorter sentences are part of the next one; shorter
 # lines ("The end.") repeat by chance and are never removed.
 LEAST_WORDS = 5
+# Words that repeats have together, one after the other, before they are removed. Ordinary
+# documents share a sentence or a line here and there.
+PASSAGE_WORDS = 25
 # Scripts without spaces between words: first and last character, and how many
 # characters count as a word.
 UNSPACED = [("\u0e00", "\u0eff", 4), ("\u1000", "\u109f", 4), ("\u1780", "\u17ff", 4), ("\u3041", "\u9fff", 2), ("\U00020000", "\U0003ffff", 2)]
 # Full stops after which no space need follow, with the quotes and brackets they close.
 STOPS = re.compile("(?:{})+(?:{})*".format(*("|".join(marks) for marks in ("。！？．｡।॥؟۔։።။។", "」』）】》”’"))).encode())
 
-UNITS = "doc_id long, text_key long, digest long, start long, stop long"
+UNITS = "doc_id long, text_key long, digest long, start long, stop long, words long"
 
 
 def _sums(values: np.ndarray) -> np.ndarray:
@@ -91,16 +94,35 @@ def _units(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                     pa.array(digests[kept].view(np.int64)),
                     pa.array(first[kept]),
                     pa.array(last[kept]),
+                    pa.array((sizes[stops] - sizes[starts])[kept] // 4),
                 ],
-                ["doc_id", "text_key", "digest", "start", "stop"],
+                ["doc_id", "text_key", "digest", "start", "stop", "words"],
             )
 
 
+def _passages(repeats: DataFrame) -> DataFrame:
+    """Join repeats that follow one another, and list the long ones of each document."""
+    order = Window.partitionBy("doc_id", "text_key").orderBy("start")
+    before = F.lag("stop").over(order)
+    joined = repeats.select(
+        "*",
+        (before.isNull() | (F.col("start") > before)).cast("int").alias("begins"),
+        # Rows of a document that was loaded twice count once.
+        F.when(~F.col("start").eqNullSafe(F.lag("start").over(order)), F.col("words")).alias("new_words"),
+    ).withColumn("passage", F.sum("begins").over(order))
+    passages = joined.groupBy("doc_id", "text_key", "passage").agg(
+        F.min("start").alias("start"), F.max("stop").alias("stop"), F.sum("new_words").alias("words")
+    )
+    spans = F.array_sort(F.collect_list(F.struct("start", "stop")))
+    return passages.where(F.col("words") >= PASSAGE_WORDS).groupBy("doc_id", "text_key").agg(spans.alias("removed"))
+
+
 def without_repeats(docs: DataFrame) -> DataFrame:
-    """``docs`` (doc_id, text, ...) with every unit kept only where it comes first, by
+    """``docs`` (doc_id, text, ...) with every passage kept only where it comes first, by
     doc_id and then by position.
 
-    Case (A-Z) and the kind of white space don't matter. Adds removed, the spans cut
+    A passage is a run of lines or sentences that all came before, with PASSAGE_WORDS words
+    at least. Case (A-Z) and the kind of white space don't matter. Adds removed, the spans cut
     from the original text as (start, stop) in code points; a column of that name is
     replaced. A null text stays null, a text of repeats alone becomes empty. Rows that
     are equal in doc_id and text are one document and all keep the same text. Rows
@@ -113,9 +135,7 @@ def without_repeats(docs: DataFrame) -> DataFrame:
     rank = F.struct("doc_id", "text_key", "start")
     firsts = units.groupBy("digest").agg(F.min(rank).alias("first"), F.max(rank).alias("last")).where("first < last")
     repeats = units.join(firsts.select("digest", "first"), "digest").where(rank > F.col("first"))
-    spans = repeats.groupBy(F.col("doc_id").alias("id"), F.col("text_key").alias("key")).agg(
-        F.array_sort(F.collect_set(F.struct("start", "stop"))).alias("removed")
-    )
-    own = (docs["doc_id"].cast("long") == spans["id"]) & (F.xxhash64(docs["text"]) == spans["key"])
-    found = docs.join(spans, own, "left").drop("id", "key")
+    spans = _passages(repeats)
+    own = (docs["doc_id"].cast("long") == spans["doc_id"]) & (F.xxhash64(docs["text"]) == spans["text_key"])
+    found = docs.join(spans, own, "left").select(*(docs[c] for c in docs.columns), spans["removed"])
     return found.withColumn("text", without_spans(F.col("text"), F.col("removed")))

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,16 +22,21 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _cut(texts: pa.Array, starts: pa.Array, stops: pa.Array) -> pa.Array:
+    """What lies between the spans of each text, in one pass over it."""
+    out = []
+    for text, start, stop in zip(texts, starts, stops, strict=True):
+        whole = text.as_py()
+        if whole is not None:
+            edges = zip([0, *stop.as_py()], [*start.as_py(), len(whole)], strict=True)
+            whole = "".join([whole[a:b] for a, b in edges])
+        out.append(whole)
+    return pa.array(out, pa.string())
+
+
 def without_spans(text: Column, spans: Column) -> Column:
     """``text`` without ``spans``: ordered, disjoint structs (start, stop) in code
     points, from 0. An empty or NULL list leaves the text as it is."""
-    edges = F.concat(
-        F.array(F.lit(0)),
-        F.flatten(F.transform(spans, lambda s: F.array(s["start"].cast("int"), s["stop"].cast("int")))),
-        F.array(F.lit(2**31 - 1)),
-    )
-    pieces = F.transform(
-        F.sequence(F.lit(0), F.size(spans)),
-        lambda i: F.substring(text, F.get(edges, 2 * i) + 1, F.get(edges, 2 * i + 1) - F.get(edges, 2 * i)),
-    )
-    return F.when(F.coalesce(F.size(spans), F.lit(0)) > 0, F.array_join(pieces, "")).otherwise(text)
+    some = F.coalesce(F.size(spans), F.lit(0)) > 0
+    # Only texts that lose something go through Python.
+    return F.when(some, F.arrow_udf(_cut, "string")(F.when(some, text), spans["start"], spans["stop"])).otherwise(text)
