@@ -131,7 +131,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame) -> FactorisationMachine:
     known = labels.where("toxic in (0, 1) and doc_id is not null")
     sample = known.select(F.col("doc_id").alias("labelled"), F.col("toxic").cast("int").alias("label"))
     sample = sample.orderBy(F.xxhash64("labelled"), "labelled", "label").limit(TRAINING_DOCUMENTS)
-    texts = docs.join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("text", "label")
+    texts = docs.select("doc_id", "text").join(F.broadcast(sample), F.col("doc_id") == F.col("labelled")).select("text", "label")
     rows = texts.repartition(1).mapInArrow(_fit, "model binary").collect()
     return pickle.loads(bytes(rows[0]["model"])) if rows else FactorisationMachine(np.zeros(0), *[np.zeros(0)] * 2, 0.0)
 

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from skymart.llm.tables import stored
 from skymart.llm.url_filter import host_of
+from skymart.llm.words import slices
 
 # A template needs so many different pages, and a class in it such a share of them.
 LEAST_PAGES, LEAST_SHARE = 5, 0.9
@@ -90,15 +91,16 @@ def _key(kind: str, place: str, value: str) -> int:
 def _occurrences(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """The tokens of each page with their counts, and a hash of them all as its content."""
     for batch in batches:
-        contents, keys, numbers = [], [], []
-        for page in batch.column("html").to_pylist():
-            counts = Counter(_key(*t) for t in tokens(page) if t[0] != "close" and t[2].strip())
-            keys.append(sorted(counts))
-            numbers.append([counts[k] for k in keys[-1]])
-            both = np.array([keys[-1], numbers[-1]], np.int64).tobytes()
-            contents.append(int.from_bytes(blake2b(both, digest_size=8).digest(), "little", signed=True))
-        columns = [pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(numbers, pa.list_(pa.int64()))]
-        yield pa.RecordBatch.from_arrays([batch.column("host"), *columns], ["host", "content", "tokens", "counts"])
+        for part in slices(batch, "html"):
+            contents, keys, numbers = [], [], []
+            for page in part.column("html").to_pylist():
+                counts = Counter(_key(*t) for t in tokens(page) if t[0] != "close" and t[2].strip())
+                both = np.array([*zip(*sorted(counts.items()), strict=True)] or [[], []], np.int64)
+                keys.append(both[0])
+                numbers.append(both[1])
+                contents.append(int.from_bytes(blake2b(both.tobytes(), digest_size=8).digest(), "little", signed=True))
+            columns = [pa.array(contents, pa.int64()), pa.array(keys, pa.list_(pa.int64())), pa.array(numbers, pa.list_(pa.int64()))]
+            yield pa.RecordBatch.from_arrays([part.column("host"), *columns], ["host", "content", "tokens", "counts"])
 
 
 def templates(pages: DataFrame) -> DataFrame:
@@ -162,13 +164,17 @@ def main_text(page: str, template: set[int]) -> str:
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    host, template = None, set()
     for batch in batches:
-        rows = zip(batch.column("html").to_pylist(), batch.column("template").to_pylist(), strict=True)
-        texts = [main_text(page, set(template or ())) for page, template in rows]
-        yield pa.RecordBatch.from_arrays(
-            [batch.column("page_id"), batch.column("url"), pa.array(texts, pa.string()), pa.array(np.array([len(t) for t in texts], np.int64))],
-            ["page_id", "url", "text", "n_chars"],
-        )
+        for part in slices(batch, "html"):
+            texts = []
+            for k, (page, own) in enumerate(zip(part.column("html").to_pylist(), part.column("host").to_pylist(), strict=True)):
+                if own != host:  # the pages of a host mostly come together
+                    host, template = own, set(part.column("template")[k].as_py() or ())
+                texts.append(main_text(page, template))
+            sizes = pa.array(np.array([len(t) for t in texts], np.int64))
+            columns = [part.column("page_id"), part.column("url"), pa.array(texts, pa.string()), sizes]
+            yield pa.RecordBatch.from_arrays(columns, ["page_id", "url", "text", "n_chars"])
 
 
 def extract_main_text(pages: DataFrame) -> DataFrame:
@@ -184,5 +190,5 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     ).withColumn("host", host_of(F.col("url")))
     dealt = kept.withColumn("part", F.pmod(F.xxhash64("page_id", "url"), F.lit(PARTS)).cast("int"))
     copies = templates(kept.where("host <> ''").select("host", "html")).withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(PARTS - 1))))
-    found = dealt.join(copies, ["host", "part"], "left").select("page_id", "url", "html", "template")
+    found = dealt.join(copies, ["host", "part"], "left").select("page_id", "url", "html", "host", "template")
     return found.mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
