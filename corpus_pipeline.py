@@ -21,8 +21,10 @@ from skymart.session import table
 
 
 def _measured(docs: DataFrame) -> DataFrame:
-    """The columns of documents, with n_chars of the text as it is now."""
-    return docs.withColumn("n_chars", F.char_length("text").cast("long")).select(*DOCUMENT_COLUMNS)
+    """The columns of documents, with n_chars of the text as it is now, without those that
+    lost all their text."""
+    blank = (F.coalesce(F.col("n_chars"), F.lit(0)) > 0) & (F.trim(F.coalesce("text", F.lit(""))) == "")
+    return docs.where(~blank).withColumn("n_chars", F.char_length("text").cast("long")).select(*DOCUMENT_COLUMNS)
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
