@@ -200,3 +200,40 @@ GOLD_DIMENSIONS = {
     "dim_condition": ("listings", dim_condition),
     "dim_buying_option": ("listings", dim_buying_option),
 }
+
+LISTING_MEMBERS = {
+    "dim_product": ["product_type_cleaned"],
+    "dim_location": ["item_location_cleaned"],
+    "dim_seller": ["seller_feedback_score_cleaned", "seller_feedback_percentage_cleaned"],
+    "dim_marketplace": ["marketplace_id_cleaned"],
+    "dim_currency": ["currency_cleaned"],
+    "dim_condition": ["condition_cleaned"],
+    "dim_buying_option": ["buying_options_cleaned"],
+}
+
+
+def listing_members(silver: DataFrame) -> DataFrame:
+    """How many rows of each day use each member of the listing dimensions: collection_date,
+    dimension, first and second (the member's columns as text) and listings.
+
+    It is small beside silver, and days can be replaced one by one. The dimensions made from
+    it lose a member with its last use.
+    """
+    used = [
+        F.struct(F.lit(name).alias("dimension"), *[(F.col(columns[k]) if k < len(columns) else F.lit(None)).cast("string").alias(alias)
+                                                   for k, alias in enumerate(("first", "second"))])
+        for name, columns in LISTING_MEMBERS.items()
+    ]
+    each = silver.select("collection_date", F.explode(F.array(*used)).alias("used")).select("collection_date", "used.*")
+    return each.groupBy("collection_date", "dimension", "first", "second").agg(F.count("*").alias("listings"))
+
+
+def dimensions_of_members(members: DataFrame, silver: DataFrame) -> dict[str, DataFrame]:
+    """The listing dimensions made from :func:`listing_members`; ``silver`` gives the types only."""
+    types = dict(silver.dtypes)
+    out = {}
+    for name, columns in LISTING_MEMBERS.items():
+        own = members.where(F.col("dimension") == name)
+        texts = zip(columns, ("first", "second"), strict=False)
+        out[name] = GOLD_DIMENSIONS[name][1](own.select(*[F.col(text).cast(types[c]).alias(c) for c, text in texts]))
+    return out

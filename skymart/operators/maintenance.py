@@ -13,7 +13,8 @@ atomic across partitions.
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import uuid
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -75,8 +76,9 @@ def upsert_columns(
     return joined.select(*out)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite") -> None:
-    """Write a table partitioned by ``partition_col``.
+def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite", whole: bool = False) -> None:
+    """Write a table partitioned by ``partition_col``. An overwrite replaces the partitions that
+    ``df`` has, or with ``whole`` all of them.
 
     The rows are rebalanced on the partition column first: AQE splits a hot
     partition value over several tasks and packs small ones together, so the
@@ -87,12 +89,25 @@ def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str =
         rebalance(df, partition_col)
         .sortWithinPartitions(partition_col)
         .write.mode(mode)
-        .option("partitionOverwriteMode", "dynamic")
+        .option("partitionOverwriteMode", "static" if whole else "dynamic")
         .partitionBy(partition_col)
         .parquet(path)
     )
 
 
+def empty_partitions(spark: SparkSession, path: str, partition_col: str, values: Iterable) -> None:
+    """Take all rows from some partitions of the table at ``path``.
+
+    An overwrite leaves partitions without new rows as they are, so each of these gets an
+    empty file in place of its old ones.
+    """
+    for value in values:
+        folder = f"{path}/{partition_col}={'__HIVE_DEFAULT_PARTITION__' if value is None else value}"
+        if table_exists(spark, folder):
+            schema = spark.read.parquet(folder).schema
+            spark.createDataFrame([], schema).write.mode("overwrite").parquet(folder)
+
+
 def touched_partitions(batch: DataFrame, partition_col: str) -> list:
     """Distinct partition values of a batch (a short list: the dates a load touches)."""
     return [r[0] for r in batch.select(partition_col).distinct().collect()]
@@ -131,28 +146,53 @@ def upsert_table(
         touched = touched | F.col(partition_col).isNull()
     current = stored.where(touched).select(*batch.columns)
     merged = merge(current, batch.select(*batch.columns))
+    staging_path = f"{staging_path}/{uuid.uuid4().hex}"  # apart from what an earlier call staged
     write_partitioned(merged, staging_path, partition_col)
-    # Each staged file holds one partition value already, so the swap copies
-    # files into place without another shuffle.
-    staged = spark.read.parquet(staging_path).select(*stored.columns)
-    (
-        staged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(partition_col)
-        .parquet(path)
-    )
+    left: set = set()
+    if table_exists(spark, staging_path):
+        # Each staged file holds one partition value already, so the swap copies
+        # files into place without another shuffle.
+        # The schema keeps partition values of the type that the batch has.
+        staged = spark.read.schema(merged.schema).parquet(staging_path).select(*stored.columns)
+        left = set(touched_partitions(staged, partition_col))
+        (
+            staged.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(partition_col)
+            .parquet(path)
+        )
+    empty_partitions(spark, path, partition_col, set(values) - left)
+    fs, staging = _hadoop_path(spark, staging_path)
+    fs.delete(staging, True)
     return spark.read.parquet(path)
 
 
+def is_partitioned(spark: SparkSession, path: str, partition_col: str) -> bool:
+    """Whether a table with partitions by ``partition_col`` is stored at ``path``."""
+    fs, folders = _hadoop_path(spark, f"{path}/{partition_col}=*")
+    return bool(fs.globStatus(folders))
+
+
+def _hadoop_path(spark: SparkSession, path: str) -> tuple:
+    """The file system that ``path`` is on, and the path as an object of it."""
+    found = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
-    """True when ``path`` holds a readable Parquet table."""
-    jvm = spark.sparkContext._jvm
-    hpath = jvm.org.apache.hadoop.fs.Path(path)
-    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(hpath):
-        return False
-    try:
-        spark.read.parquet(path).schema
-        return True
-    except Exception:
+    """False when ``path`` is missing or holds no data files.
+
+    Anything else that goes wrong is raised: a table that can't be read just now is still
+    there, and a caller that took it for a new one would overwrite it.
+    """
+    fs, root = _hadoop_path(spark, path)
+    if not fs.exists(root):
         return False
+    above = len(fs.getFileStatus(root).getPath().toString())
+    files = fs.listFiles(root, True)
+    while files.hasNext():
+        inside = files.next().getPath().toString()[above:].strip("/").split("/")
+        # Files of unfinished writes and markers start with an underscore or a dot.
+        if not any(part.startswith((".", "_")) for part in inside):
+            return True
+    return False

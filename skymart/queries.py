@@ -24,6 +24,7 @@ from skymart.operators.ingest import new_items as _new_items
 from skymart.plans import questions as Q
 from skymart.plans import jobs, reports, serving
 from skymart.plans import weather as W
+from skymart.plans.forecast import forecast_demand
 from skymart.session import new_run_dir, table
 from skymart.sources import archive, bronze, landing
 from skymart.sources.listing_csv import parse_listing_lines, parse_ragged_listing_lines
@@ -535,3 +536,9 @@ def custom_sql_check(spark, root):
     for name, df in _gold_tables(spark, root).items():
         df.createOrReplaceTempView(name)
     return quality.check_sql(spark, "positive_price", EXAMPLE_CHECK_QUERY, table_name="fact_listings")
+
+
+def forecast_product_demand(spark, root):
+    """Listings of each product over two weeks, beside what was expected from the weather."""
+    fact = _fact(spark, root, "product_type", "date_key")
+    return forecast_demand(fact, _silver_weather(spark, root), dt.date(2025, 9, 1), dt.date(2025, 11, 17), 14)
