@@ -88,6 +88,19 @@ def test_global_and_grouped_exact_median(spark):
     assert exact_median(df, [], "v", "m").first().m == 4.0
 
 
+def test_store_keeps_missing_and_empty_texts_apart(spark, scratch):
+    from skymart.sources.listing_csv import STORE_COLUMNS
+
+    texts = ["timezone", "currency", "condition", "item_id"]
+    row = [F.lit(None).alias(c) if c not in texts else F.element_at("t", texts.index(c) + 1).alias(c) for c in STORE_COLUMNS]
+    kept = [["EDT", "", None, "a"], [None, None, "", "b"], ["", "USD", "\\", "c"]]
+    write_store_files(spark.createDataFrame([(t,) for t in kept], "t array<string>").select(*row).withColumn(
+        "collection_timestamp", F.lit(dt.datetime(2025, 10, 15)).cast("timestamp_ntz")), scratch + "/store")
+    back = read_listing_store(spark, scratch + "/store").orderBy("item_id")
+    assert [list(r) for r in back.select(*texts).collect()] == kept
+    assert back.where("seller_location is null and price is null and free_shipping is null").count() == 3
+
+
 def test_store_round_trip_keeps_quoted_commas_and_quotes(spark, scratch):
     store = os.path.join(scratch, "store")
     typed = spark.createDataFrame(
