@@ -1,13 +1,14 @@
 """Inputs that once lost rows or history: each keeps what it should."""
 
+import glob
 import os
 
-import pytest
 from builders import listings
 from pyspark.sql import functions as F
 
 from skymart.operators.maintenance import merge_by_key, upsert_table, write_partitioned
-from skymart.sources.listing_csv import STORE_COLUMNS, parse_listing_lines, store_lines, write_store_files
+from skymart.sources.listing_csv import STORE_COLUMNS, parse_listing_lines, read_listing_store, store_lines, write_store_files
+from skymart.sources.listing_store import delete_by_date, write_lines
 from skymart.sources.text_csv import csv_fields
 from skymart.sources.weather_export import parse_export_lines
 from skymart.streaming.ingest import stream_new_items
@@ -68,7 +69,26 @@ def test_files_of_one_name_keep_their_own_headers(spark, scratch):
     assert sorted(tuple(r) for r in found) == [("x", 1.5), ("y", 2.5)]
 
 
-def test_a_text_with_a_line_break_is_refused_by_the_store(spark, scratch):
-    row = listings(spark, {"condition": "New\nin box"})
-    with pytest.raises(Exception, match="condition holds a line break"):
-        write_store_files(row, os.path.join(scratch, "store"))
+def test_texts_with_line_breaks_and_backslashes_survive_the_store(spark, scratch):
+    texts = ["New\nin box", "\r\n", "\\", "\\n", "\\\n\\\\r", "\\N", 'a "b",\nc', "", "C:\\temp\\"]
+    store = os.path.join(scratch, "store")
+    for text in texts:
+        write_store_files(listings(spark, {"condition": text}), store)
+    assert sorted(r.condition for r in read_listing_store(spark, store).collect()) == sorted(texts)
+
+
+def test_a_large_store_file_is_rewritten_in_ranges(spark, scratch):
+    row = "2025-10-{:02d}T08:00:00,item-{}"
+    text = [(0, "collection_timestamp,item_id"), *((k, row.format(k % 2 + 15, k)) for k in range(1, 100))]
+    lines = spark.createDataFrame([("f.csv", k, line) for k, line in text], "file_name string, line_no int, line string")
+    store, left = os.path.join(scratch, "store"), os.path.join(scratch, "left")
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    write_lines(lines, store, range_lines=10)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+    files = glob.glob(store + "/*/*.txt")
+    assert len(files) > 1 and all(open(f, encoding="utf-8").readline().startswith("collection_timestamp,") for f in files)
+    assert read_listing_store(spark, store).count() == 99
+    counts = delete_by_date(spark, store, "2025-10-15", left).first()
+    assert (counts.rows_before, counts.rows_deleted) == (99, 49)
+    kept = {r.item_id for r in read_listing_store(spark, left).collect()}
+    assert kept == {f"item-{k}" for k in range(1, 100, 2)}
