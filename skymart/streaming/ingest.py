@@ -5,6 +5,8 @@
   ingested when they land; no watermark, so nothing is dropped).
 - :func:`stream_new_items` emits items never seen before against a persisted
   history table, once across all runs.
+- :func:`stream_recent_items` does so over a limited time instead, with state
+  that doesn't grow with all items ever seen.
 - :func:`stream_silver_upsert` keeps a silver table current from a bronze
   stream with an order-based keyed merge, so replays change nothing.
 
@@ -126,6 +128,39 @@ def stream_new_items(
     return _trigger(writer, available_now, None).start()
 
 
+def stream_recent_items(
+    spark: SparkSession,
+    pages_path: str,
+    pages_schema: StructType,
+    items_path: str,
+    checkpoint: str,
+    horizon: str = "14 days",
+    max_files_per_trigger: int | None = None,
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Emit each item id once within ``horizon``, for feeds that ask what is on offer now.
+
+    Spark's state holds an item from its emission until the watermark, ``horizon``
+    behind the latest page, has passed it by another ``horizon``, so the state is
+    bounded by the items of two horizons. An item that turns up after that is emitted
+    again. Pages that land later than the watermark are skipped; use
+    :func:`stream_new_items` where no item may be missed or repeated. Of several
+    sightings in one micro-batch any one is emitted.
+    """
+    reader = spark.readStream.schema(pages_schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    items = read_listing_payloads(reader.parquet(pages_path)).select(
+        F.col("item.itemId").alias("item_id"),
+        "page_id",
+        "item_pos",
+        F.col("landed_at").cast("timestamp").alias("landed_at"),  # watermarks need an instant
+    )
+    fresh = items.where("item_id <> ''").withWatermark("landed_at", horizon).dropDuplicatesWithinWatermark(["item_id"])
+    writer = fresh.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
+    return _trigger(writer, available_now, None).start(items_path)
+
+
 def stream_silver_upsert(
     spark: SparkSession,
     bronze_path: str,
