@@ -126,9 +126,9 @@ def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for order, grams in enumerate(_grams(tokens), 1):
                 totals = np.concatenate([_from_planes(a["totals"]) for a in answers if a["gram"] == order])
                 found.append(totals[np.unique(grams, return_inverse=True)[1]])
-            found = np.stack(found).astype("<u4")
+            found = np.stack(found)
             ends = np.cumsum(sizes)
-            data = [found[:, a:b].tobytes() for a, b in zip(ends - sizes, ends, strict=True)]
+            data = [_planes(found[:, a:b].reshape(-1)) for a, b in zip(ends - sizes, ends, strict=True)]
             columns = [batch.column("doc_id")[row].values, batch.column("train")[row].values, pa.array(data, pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, ["doc_id", "train", "counts"])
 
@@ -137,7 +137,7 @@ class _Events:
     """Training counts at every token of a batch of counted documents."""
 
     def __init__(self, batch: pa.RecordBatch, ends: int):
-        data = [np.frombuffer(c, "<u4").reshape(ORDER, -1) for c in batch.column("counts").to_pylist()]
+        data = [_from_planes(c).reshape(ORDER, -1) for c in batch.column("counts").to_pylist()]
         self.sizes = np.array([d.shape[1] for d in data])
         self.grams = np.concatenate(data, axis=1).astype(np.int64)
         self.starts = np.cumsum(self.sizes) - self.sizes

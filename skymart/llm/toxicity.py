@@ -26,8 +26,11 @@ BEGINNINGS = (4, 5)
 TERM_BITS = np.uint64(24)
 FACTORS, STEPS, RATE, SHRINK = 4, 300, 0.05, 1e-4
 # A term is used if it is in so many training documents, and its share of toxic ones
-# is so many standard errors from the share over all documents.
+# is so many standard errors from the share over all documents; or if it is in a pair
+# that tells toxic texts which no single term tells (see pair_terms).
 LEAST_DOCUMENTS, LEAST_ERRORS = 3, 3.0
+# Such a pair is in so many of these texts, and in such a share of them.
+LEAST_PAIRED, LEAST_PAIRED_SHARE = 5, 0.01
 
 
 def terms(words: Words) -> tuple[np.ndarray, np.ndarray]:
@@ -47,6 +50,54 @@ def _distinct(term: np.ndarray, owner: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return both & ((1 << int(TERM_BITS)) - 1), both >> np.int64(TERM_BITS)
 
 
+def _evidence(toxic: np.ndarray, seen: np.ndarray, share: np.ndarray | float) -> np.ndarray:
+    """How surely ``toxic`` of ``seen`` texts are more than a ``share``: the chance of it
+    is at most e to minus this (Chernoff's bound)."""
+    p, q = np.clip(toxic / np.maximum(seen, 1), 1e-9, 1 - 1e-9), np.clip(share, 1e-9, 1 - 1e-9)
+    return np.where(p > q, seen * (p * np.log(p / q) + (1 - p) * np.log((1 - p) / (1 - q))), 0.0)
+
+
+def pair_terms(number: np.ndarray, owner: np.ndarray, labels: np.ndarray, size: int) -> np.ndarray:
+    """Which of ``size`` terms are in a pair that is toxic only together.
+
+    Looks at the texts without a term that is surely toxic by itself. A pair counts if
+    most texts with both terms are toxic, more than texts with one of them are, and so
+    surely that less than one pair is expected to be found by chance.
+    """
+    found, n = np.zeros(size, bool), len(labels)
+    seen, toxic = np.bincount(number, minlength=size), np.bincount(number, labels[owner], minlength=size)
+    clear = (_evidence(toxic, seen, labels.mean() if n else 0.0) > np.log(max(size, 2))) & (2 * toxic > seen)
+    left = np.bincount(owner, clear[number], minlength=n) == 0
+    row = np.cumsum(left) - 1
+    missed = labels[left]
+    least = max(LEAST_PAIRED, LEAST_PAIRED_SHARE * missed.sum())
+    toxic = np.bincount(number, (labels * left)[owner], minlength=size)
+    terms = np.flatnonzero(toxic >= least)
+    if len(terms) < 2:
+        return found
+    place = np.full(size, -1)
+    place[terms] = np.arange(len(terms))
+    used = left[owner] & (place[number] >= 0)
+    present = np.zeros((len(missed), len(terms)), bool)
+    present[row[owner[used]], place[number[used]]] = True
+    base, toxic, seen = missed.mean(), toxic[terms], present.sum(0)
+    for a in range(0, len(terms), 256):
+        both = np.zeros((2, len(terms[a : a + 256]), len(terms)), np.float32)
+        for b in range(0, len(missed), 2048):
+            texts = present[b : b + 2048].astype(np.float32)
+            own = texts[:, a : a + 256].T
+            both += own @ texts, (own * missed[b : b + 2048].astype(np.float32)) @ texts
+        # The share of toxic texts where a term is without the other; where it never is, of all with it.
+        one, other = (
+            np.where(n > both[0], (t - both[1]) / np.maximum(n - both[0], 1), t / n)
+            for t, n in ((toxic[a : a + 256, None], seen[a : a + 256, None]), (toxic[None], seen[None]))
+        )
+        expected = np.maximum(np.maximum(one, other), np.maximum(base, one * other / base))
+        sure = _evidence(both[1].astype(float), both[0].astype(float), expected) > 2 * np.log(len(terms))
+        found[terms[a : a + 256]] = (sure & (both[1] >= least) & (2 * both[1] > both[0])).any(axis=1)
+    return found
+
+
 @dataclass
 class FactorisationMachine:
     """``vocabulary``: sorted hashed terms, with a weight and a vector each."""
@@ -65,6 +116,7 @@ class FactorisationMachine:
         toxic = np.bincount(number, labels[owner], minlength=len(vocabulary))
         errors = np.abs(toxic - seen * rate) / np.sqrt(np.maximum(seen, 1) * rate * (1 - rate))
         chosen = (seen >= LEAST_DOCUMENTS) & (errors >= LEAST_ERRORS)
+        chosen |= pair_terms(number, owner, labels, len(vocabulary))
         kept = chosen[number]
         owner, number = owner[kept], (np.cumsum(chosen) - 1)[number[kept]]
         size = int(chosen.sum())
