@@ -11,9 +11,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 GRAM, WINDOW = 3, 8
-# Where words end: at white space, and around each letter of a script without spaces.
-UNSPACED = r"[\p{IsHan}\p{IsHiragana}\p{IsKatakana}\p{IsThai}\p{IsLao}\p{IsKhmer}\p{IsMyanmar}]"
-BETWEEN_WORDS = rf"\s+|(?<={UNSPACED})|(?={UNSPACED})"
+# Letters of scripts without spaces, each a word: Thai and Lao, Burmese, Khmer, kana, Chinese.
+UNSPACED = r"([\u0E00-\u0EFF\u1000-\u109F\u1780-\u17FF\u3040-\u30FF\u3400-\u9FFF\x{20000}-\x{3FFFF}])"
 # Modulus of the rolling hash. A hash and its position fit one 64-bit number.
 PRIME, FACTOR, PLACES = 2_147_483_647, 1_000_003, 2**31
 # Documents in a range of neighbours, and ranges at most (a power of two).
@@ -24,7 +23,8 @@ def picks(text: Column) -> Column:
     """The kept (hash, position) pairs of ``text``, each in one long; none without words.
 
     A text with fewer than GRAM words has one hash, of all its words."""
-    words = F.filter(F.split(F.lower(text), BETWEEN_WORDS), lambda w: w != "")
+    spaced = F.regexp_replace(F.lower(text), UNSPACED, " $1 ")
+    words = F.filter(F.split(spaced, "\\s+"), lambda w: w != "")
     some = F.filter(F.array(words), lambda w: F.size(w) > 0)
 
     def roll(hashes: Column, i: Column) -> Column:
