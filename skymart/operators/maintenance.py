@@ -118,6 +118,25 @@ def rebalance(df: DataFrame, *cols: str) -> DataFrame:
     return df.hint("rebalance", *cols)
 
 
+def in_partitions(partition_col: str, values: Iterable) -> Column:
+    """Whether a row is in one of the partitions, of which NULL may be one."""
+    inside = F.col(partition_col).isin([v for v in values if v is not None])
+    return inside | F.col(partition_col).isNull() if None in values else inside
+
+
+def append_if_absent(spark: SparkSession, path: str, batch: DataFrame, partition_col: str, keys: Sequence[str]) -> None:
+    """Add the rows of ``batch`` whose key the partitioned table at ``path`` lacks.
+
+    Stored rows never change by this, so only their keys are read, in the partitions that the
+    batch touches, and nothing is written again. ``batch`` is read twice; pass a stored one.
+    """
+    if table_exists(spark, path):
+        touched = in_partitions(partition_col, touched_partitions(batch, partition_col))
+        stored = spark.read.parquet(path).where(touched).select(*keys)
+        batch = null_safe_join(batch, stored, keys, "left_anti")
+    write_partitioned(batch, path, partition_col, mode="append")
+
+
 def upsert_table(
     spark: SparkSession,
     path: str,
@@ -141,10 +160,7 @@ def upsert_table(
     values = touched_partitions(batch, partition_col)
     if not values:
         return stored
-    touched = F.col(partition_col).isin([v for v in values if v is not None])
-    if None in values:  # rows without a partition value are a partition of their own
-        touched = touched | F.col(partition_col).isNull()
-    current = stored.where(touched).select(*batch.columns)
+    current = stored.where(in_partitions(partition_col, values)).select(*batch.columns)
     merged = merge(current, batch.select(*batch.columns))
     staging_path = f"{staging_path}/{uuid.uuid4().hex}"  # apart from what an earlier call staged
     write_partitioned(merged, staging_path, partition_col)
@@ -162,8 +178,7 @@ def upsert_table(
             .parquet(path)
         )
     empty_partitions(spark, path, partition_col, set(values) - left)
-    fs, staging = _hadoop_path(spark, staging_path)
-    fs.delete(staging, True)
+    delete_folder(spark, staging_path)
     return spark.read.parquet(path)
 
 
@@ -179,6 +194,12 @@ def _hadoop_path(spark: SparkSession, path: str) -> tuple:
     return found.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), found
 
 
+def delete_folder(spark: SparkSession, path: str) -> None:
+    """Delete a folder that the caller has made itself and no longer needs."""
+    fs, folder = _hadoop_path(spark, path)
+    fs.delete(folder, True)
+
+
 def table_exists(spark: SparkSession, path: str) -> bool:
     """False when ``path`` is missing or holds no data files.
 

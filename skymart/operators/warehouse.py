@@ -4,19 +4,25 @@ key-resolved listing facts, loaded incrementally."""
 from __future__ import annotations
 
 import os
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from skymart.functions.stats import combine_single_rows, consecutive_ids
 from skymart.operators import gold
-from skymart.operators.maintenance import insert_if_absent, merge_by_key, table_exists, upsert_columns, upsert_table
+from skymart.operators.maintenance import append_if_absent, delete_folder, merge_by_key, table_exists, upsert_columns, upsert_table
 
 LOCATION_COLUMNS = ["location_key", "location_name", "state_code", "zip_prefix", "country_code"]
 DAILY_KEYS = ["city", "date"]
 DAILY_UPDATED = ["temperature_mean", "rain_sum", "sunshine_sum"]
 FACT_KEYS = ["item_id", "collection_timestamp"]
 LOCATION_WEATHER_KEYS = ["date", "location_key"]
+# What the keyed fact and its dimensions are made from, as columns of the listing fact.
+KEYED_FACT_SOURCES = [
+    "item_id", "collection_timestamp", "date_key", "location_name", "product_type", "condition_name", "buying_option",
+    "price", "shipping_cost", "free_shipping", "title_length",
+]
 
 # Stored table -> its member column, its key column, and the members in silver listings.
 KEYED_DIMENSIONS = {
@@ -168,16 +174,20 @@ def extend_dimensions(
     return stored
 
 
+def store_listings(silver_listings: DataFrame, path: str) -> DataFrame:
+    """Silver listings with the columns that the keyed warehouse needs, written to ``path`` and read back.
+
+    Each dimension and the fact read them; from a stored table that is a scan of a few
+    columns, where an unstored one would be cleaned and deduplicated again each time.
+    """
+    silver_listings.select(*gold.silver_columns_for(KEYED_FACT_SOURCES)).write.parquet(path)
+    return silver_listings.sparkSession.read.parquet(path)
+
+
 def _insert_facts(spark: SparkSession, root: str, silver_listings: DataFrame, dimensions: list[DataFrame]) -> None:
     """Store key-resolved listings whose item and timestamp the fact lacks."""
-    upsert_table(
-        spark,
-        os.path.join(root, "fact_listings"),
-        resolve_dimension_keys(gold.fact_listings(silver_listings), *dimensions),
-        "date_key",
-        os.path.join(root, "_staging", "fact_listings"),
-        lambda current, batch: insert_if_absent(current, batch, FACT_KEYS),
-    )
+    resolved = resolve_dimension_keys(gold.fact_listings(silver_listings, KEYED_FACT_SOURCES), *dimensions)
+    append_if_absent(spark, os.path.join(root, "fact_listings"), resolved, "date_key", FACT_KEYS)
 
 
 def load_surrogate_star(
@@ -191,12 +201,15 @@ def load_surrogate_star(
     daily weather (column upsert into the stored table) and key-resolved facts
     (inserted when their item and timestamp are new). Rerunning adds nothing.
     Returns (table_name, rows) for locations, calendar, weather and facts."""
-    dimensions = extend_dimensions(spark, root, location_keys, silver_listings)
-    calendar = dim_calendar(gold.fact_listings(silver_listings))
+    staged = os.path.join(root, "_staging", f"listings-{uuid.uuid4().hex}")
+    listings = store_listings(silver_listings, staged)
+    dimensions = extend_dimensions(spark, root, location_keys, listings)
+    calendar = dim_calendar(gold.fact_listings(listings, ["date_key"]))
     calendar.write.mode("overwrite").parquet(os.path.join(root, "dim_calendar"))
     staging = os.path.join(root, "_staging", "dim_weather")
     upsert_table(spark, os.path.join(root, "dim_weather"), daily, "date", staging, upsert_daily_weather)
-    _insert_facts(spark, root, silver_listings, dimensions)
+    _insert_facts(spark, root, listings, dimensions)
+    delete_folder(spark, staged)
     out = None
     for name in ("dim_location", "dim_calendar", "dim_weather", "fact_listings"):
         rows = spark.read.parquet(os.path.join(root, name)).agg(F.count(F.lit(1)).alias("rows"))
@@ -219,7 +232,9 @@ def load_located_warehouse(
     a later load replaces them. Listings are inserted if absent. Loading the same
     input again changes nothing.
     """
-    dimensions = extend_dimensions(spark, root, location_keys, silver_listings)
+    staged = os.path.join(root, "_staging", f"listings-{uuid.uuid4().hex}")
+    listings = store_listings(silver_listings, staged)
+    dimensions = extend_dimensions(spark, root, location_keys, listings)
     if prefix_weather is not None:
         located = dimensions[0].select("location_key", "zip_prefix").join(prefix_weather, "zip_prefix")
         upsert_table(
@@ -230,7 +245,8 @@ def load_located_warehouse(
             os.path.join(root, "_staging", "weather_by_location"),
             lambda current, batch: merge_by_key(current, batch, LOCATION_WEATHER_KEYS),
         )
-    _insert_facts(spark, root, silver_listings, dimensions)
+    _insert_facts(spark, root, listings, dimensions)
+    delete_folder(spark, staged)
 
 
 def read_located_listings(spark: SparkSession, root: str) -> DataFrame:
