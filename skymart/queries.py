@@ -461,8 +461,9 @@ def warehouse_sanity(spark, root):
 
 def load_surrogate_star(spark, root):
     run = new_run_dir(spark, "surrogate-star")
+    columns = gold.silver_columns_for(warehouse.KEYED_FACT_SOURCES)
     return warehouse.load_surrogate_star(
-        spark, run, table(spark, root, "location_keys"), _silver_listings(spark, root), W.daily_weather(_silver_weather(spark, root))
+        spark, run, table(spark, root, "location_keys"), _silver_listings(spark, root, *columns), W.daily_weather(_silver_weather(spark, root))
     )
 
 
