@@ -21,25 +21,46 @@ from pyspark.sql import functions as F
 
 from skymart.functions.stats import first_per_key, null_safe_join
 
+# Tasks at most that share the rows of one partition in latest_by_partition.
+SHARES = 8
+
 
 def merge_by_key(
     current: DataFrame,
     batch: DataFrame,
     keys: Sequence[str],
     order: Sequence[Column] | None = None,
+    partition_col: str | None = None,
 ) -> DataFrame:
     """Rows of ``current`` and ``batch`` with one row per key.
 
     Without ``order`` batch rows replace current rows with the same key. With
     ``order`` the row with the greatest order tuple wins whichever side it is
-    on, which makes replaying a batch a no-op.
+    on, which makes replaying a batch a no-op. With ``partition_col`` as well the rows
+    are laid out for a table by it (see :func:`latest_by_partition`).
     """
     cols = current.columns
     batch = batch.select(*cols)
     if order is None:
         kept = null_safe_join(current, batch.select(*keys).distinct(), keys, "left_anti")
         return kept.select(*cols).unionByName(batch)
-    return first_per_key(current.unionByName(batch), keys, order, largest=True).select(*cols)
+    both = current.unionByName(batch)
+    if partition_col:
+        return latest_by_partition(both, partition_col, keys, order)
+    return first_per_key(both, keys, order, largest=True).select(*cols)
+
+
+def latest_by_partition(rows: DataFrame, partition_col: str, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """The row with the greatest ``order`` tuple of each key, laid out for a table by ``partition_col``.
+
+    The partition is a function of the key, so rows dealt out by partition and a share of the
+    keys have all copies of a key together and few partitions in each task. One shuffle then
+    serves both the pick and the write (``write_partitioned`` with ``laid_out``).
+    """
+    share = F.pmod(F.xxhash64(*keys), F.lit(SHARES)).alias("__share")
+    dealt = rows.select("*", share).repartition(partition_col, "__share")
+    groups = [partition_col, "__share", *[k for k in keys if k != partition_col]]
+    return first_per_key(dealt, groups, order, largest=True).select(*rows.columns)
 
 
 def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str], flag: str | None = None) -> DataFrame:
@@ -76,17 +97,18 @@ def upsert_columns(
     return joined.select(*out)
 
 
-def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite", whole: bool = False) -> None:
+def write_partitioned(df: DataFrame, path: str, partition_col: str, mode: str = "overwrite", whole: bool = False, laid_out: bool = False) -> None:
     """Write a table partitioned by ``partition_col``. An overwrite replaces the partitions that
     ``df`` has, or with ``whole`` all of them.
 
     The rows are rebalanced on the partition column first: AQE splits a hot
     partition value over several tasks and packs small ones together, so the
     write is neither skewed nor a flood of small files. Within a task rows are
-    sorted by the partition column, so each file is written once.
+    sorted by the partition column, so each file is written once. Rows that are
+    ``laid_out`` already, with few partitions in each task, are not shuffled again.
     """
     (
-        rebalance(df, partition_col)
+        (df if laid_out else rebalance(df, partition_col))
         .sortWithinPartitions(partition_col)
         .write.mode(mode)
         .option("partitionOverwriteMode", "static" if whole else "dynamic")
@@ -144,6 +166,7 @@ def upsert_table(
     partition_col: str,
     staging_path: str,
     merge: Callable[[DataFrame, DataFrame], DataFrame],
+    laid_out: bool = False,
 ) -> DataFrame:
     """Merge ``batch`` into the partitioned Parquet table at ``path``.
 
@@ -151,10 +174,11 @@ def upsert_table(
     partitions with the batch (see :func:`merge_by_key`, :func:`upsert_columns`
     and :func:`insert_if_absent`). Only the touched partitions are read (a
     static partition filter on the scan), merged, staged and swapped in; a new
-    table is created when ``path`` holds none. Returns the stored table.
+    table is created when ``path`` holds none. ``laid_out`` says that ``merge`` lays
+    its rows out for the write (see :func:`latest_by_partition`). Returns the stored table.
     """
     if not table_exists(spark, path):
-        write_partitioned(merge(batch.limit(0), batch), path, partition_col)
+        write_partitioned(merge(batch.limit(0), batch), path, partition_col, laid_out=laid_out)
         return spark.read.parquet(path)
     stored = spark.read.parquet(path)
     values = touched_partitions(batch, partition_col)
@@ -163,7 +187,7 @@ def upsert_table(
     current = stored.where(in_partitions(partition_col, values)).select(*batch.columns)
     merged = merge(current, batch.select(*batch.columns))
     staging_path = f"{staging_path}/{uuid.uuid4().hex}"  # apart from what an earlier call staged
-    write_partitioned(merged, staging_path, partition_col)
+    write_partitioned(merged, staging_path, partition_col, laid_out=laid_out)
     left: set = set()
     if table_exists(spark, staging_path):
         # Each staged file holds one partition value already, so the swap copies

@@ -112,6 +112,11 @@ def cleaned_listing_columns(df: DataFrame) -> DataFrame:
     )
 
 
+def clean_listing_rows(bronze: DataFrame) -> DataFrame:
+    """Row-level part of silver listings: valid rows with cleaned copies of each field."""
+    return cleaned_listing_columns(keep_valid_listings(bronze))
+
+
 def clean_listings(bronze: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Silver listings: valid rows, one current row per key, cleaned copies of each field.
 
@@ -120,7 +125,7 @@ def clean_listings(bronze: DataFrame, columns: Sequence[str] | None = None) -> D
     only those are kept; the scan then reads only the bronze columns they need,
     because the per-key pick carries nothing else.
     """
-    cleaned = cleaned_listing_columns(keep_valid_listings(bronze))
+    cleaned = clean_listing_rows(bronze)
     wanted = SILVER_LISTING_COLUMNS if columns is None else [c for c in SILVER_LISTING_COLUMNS if c in set(columns)]
     needed = list(dict.fromkeys([*LISTING_KEY, "loaded_at", "ingest_id", *wanted]))
     picked = first_per_key(

@@ -24,9 +24,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from skymart.functions.stats import first_per_key
 from skymart.operators.ingest import extract_listings, first_sightings
-from skymart.operators.maintenance import rebalance, merge_by_key, table_exists, upsert_table, write_partitioned
+from skymart.operators.maintenance import latest_by_partition, merge_by_key, rebalance, table_exists, upsert_table, write_partitioned
 from skymart.sources.payloads import read_listing_payloads
 
 
@@ -181,7 +180,10 @@ def stream_silver_upsert(
     ``partition_col``) and merged by key into the stored table: a row replaces
     the stored one only when its ``order`` tuple is greater. Late rows are
     applied whenever they arrive (no watermark), and replaying a micro-batch
-    leaves the table as it was.
+    leaves the table as it was. The merge picks one row per key itself, so
+    ``clean`` can work row by row. A micro-batch rewrites the partitions it
+    touches; without ``max_files_per_trigger`` it takes all that has landed, and
+    a partition is rewritten once however many files its rows came in.
     """
     reader = spark.readStream.schema(bronze_schema)
     if max_files_per_trigger:
@@ -192,10 +194,10 @@ def stream_silver_upsert(
         cleaned = clean(batch)
         staging = os.path.join(staging_root, f"batch-{batch_id}")
         if not table_exists(spark, silver_path):
-            write_partitioned(first_per_key(cleaned, keys, order, largest=True), silver_path, partition_col)
+            write_partitioned(latest_by_partition(cleaned, partition_col, keys, order), silver_path, partition_col, laid_out=True)
             return
         upsert_table(spark, silver_path, cleaned, partition_col, staging,
-                     lambda current, b: merge_by_key(current, b, keys, order))
+                     lambda current, b: merge_by_key(current, b, keys, order, partition_col), laid_out=True)
 
     writer = rows.writeStream.foreachBatch(process).option("checkpointLocation", checkpoint)
     return _trigger(writer, available_now, None).start()
