@@ -46,6 +46,15 @@ SILVER_LISTING_COLUMNS = [
 ]
 
 
+# Silver listing columns that follow from the key.
+KEY_COLUMNS = {
+    "item_id_collection_ts": lambda: F.concat(
+        F.col("item_id"), F.lit("_"), F.date_format("collection_timestamp", "yyyy-MM-dd HH:mm:ss")
+    ),
+    "collection_date": lambda: F.to_date("collection_timestamp"),
+}
+
+
 def dedup_snapshots(bronze: DataFrame) -> DataFrame:
     """First-arrived sighting per (item_id, collection_timestamp): smallest ingest_id.
 
@@ -80,10 +89,7 @@ def cleaned_listing_columns(df: DataFrame) -> DataFrame:
     return df.select(
         "item_id",
         "collection_timestamp",
-        F.concat(
-            F.col("item_id"), F.lit("_"), F.date_format("collection_timestamp", "yyyy-MM-dd HH:mm:ss")
-        ).alias("item_id_collection_ts"),
-        F.to_date("collection_timestamp").alias("collection_date"),
+        *[column().alias(name) for name, column in KEY_COLUMNS.items()],
         "timezone",
         "ingest_id",
         "loaded_at",
@@ -121,17 +127,20 @@ def clean_listings(bronze: DataFrame, columns: Sequence[str] | None = None) -> D
     """Silver listings: valid rows, one current row per key, cleaned copies of each field.
 
     Cleaning is row by row and leaves the key and the load order unchanged, so
-    it runs before the deduplication. With ``columns`` (silver column names)
+    it runs before the deduplication. What the key alone gives is added after it,
+    since the deduplication sorts and shuffles all that it carries. With ``columns`` (silver column names)
     only those are kept; the scan then reads only the bronze columns they need,
     because the per-key pick carries nothing else.
     """
     cleaned = clean_listing_rows(bronze)
     wanted = SILVER_LISTING_COLUMNS if columns is None else [c for c in SILVER_LISTING_COLUMNS if c in set(columns)]
-    needed = list(dict.fromkeys([*LISTING_KEY, "loaded_at", "ingest_id", *wanted]))
+    needed = list(dict.fromkeys([*LISTING_KEY, "loaded_at", "ingest_id", *[c for c in wanted if c not in KEY_COLUMNS]]))
     picked = first_per_key(
         cleaned.select(*needed), LISTING_KEY, [F.col("loaded_at"), -F.col("ingest_id")], largest=True
     )
-    return picked.select(*[c for c in SILVER_LISTING_COLUMNS if c in wanted or c in LISTING_KEY])
+    return picked.select(*[
+        KEY_COLUMNS[c]().alias(c) if c in KEY_COLUMNS else c for c in SILVER_LISTING_COLUMNS if c in wanted or c in LISTING_KEY
+    ])
 
 
 def clean_weather_rows(bronze: DataFrame) -> DataFrame:
