@@ -29,3 +29,10 @@ def test_all_kinds_of_white_space_are_packed(spark):
     for k, text in enumerate(texts):
         ids = len(TOKENIZER.encode(text, add_special_tokens=False).ids)
         assert sum(p["length"] for p in pieces if p["doc_id"] == k) == ids + 1
+
+
+def test_words_are_learnt_once_whatever_mark_follows():
+    encoder, texts = WordEncoder(tokenizer_json()), ["Größe, Haus. Haus", None, "Haus! Größe; " + "ab" * 600 + ","]
+    expected = [TOKENIZER.encode(t or "", add_special_tokens=False).ids for t in texts]
+    assert [list(memoryview(ids).cast("I")) for ids in encoder.encode(texts)] == expected
+    assert len(encoder.known) == 3 + 4  # words and marks
