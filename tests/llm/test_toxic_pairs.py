@@ -1,9 +1,11 @@
 """Texts that are toxic only by two words together. All words are made up for the test."""
 
+import tracemalloc
+
 import numpy as np
 from pyspark.sql import functions as F
 
-from skymart.llm.toxicity import fit_toxicity, pair_terms, score_toxicity
+from skymart.llm.toxicity import FactorisationMachine, fit_toxicity, pair_terms, score_toxicity
 
 WORDS, TOXIC = ["amber", "birch", "cedar", "delta"], [(0, 1), (2, 3)]
 
@@ -36,3 +38,14 @@ def test_words_without_meaning_form_no_pairs():
     assert {0, 1} <= set(np.flatnonzero(pair_terms(number, owner, labels, 300)))
     nothing = np.zeros(0, np.int64)
     assert not pair_terms(nothing, nothing, np.zeros(0), 0).any()
+
+
+def test_the_fit_holds_few_bytes_for_each_term_of_a_text():
+    rng = np.random.default_rng(5)
+    owner = np.repeat(np.arange(5000, dtype=np.int32), 800)
+    term = rng.integers(0, 1 << 18, len(owner)).astype(np.int32)
+    tracemalloc.start()
+    FactorisationMachine.fit(term, owner, (np.arange(5000) % 20 == 0).astype(float))
+    most = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert most < 60 * len(owner)
