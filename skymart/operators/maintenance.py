@@ -15,6 +15,8 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -69,7 +71,12 @@ def insert_if_absent(target: DataFrame, batch: DataFrame, keys: Sequence[str], f
     With ``flag`` a boolean column of that name tells which side a row came from.
     """
     cols = target.columns
-    new = null_safe_join(batch.select(*cols), target.select(*keys).distinct(), keys, "left_anti")
+    stored = target.select(*keys).distinct()
+    # Rows that are dealt out by key already aren't shuffled again for a plain join on the key.
+    # Only keys with a NULL need the null-safe one, which compares other expressions.
+    filled = reduce(and_, [F.col(k).isNotNull() for k in keys])
+    new = batch.select(*cols).where(filled).join(stored.where(filled), list(keys), "left_anti").select(*cols)
+    new = new.unionByName(null_safe_join(batch.select(*cols).where(~filled), stored.where(~filled), keys, "left_anti"))
     if flag:
         return target.withColumn(flag, F.lit(True)).unionByName(new.withColumn(flag, F.lit(False)))
     return target.unionByName(new)

@@ -60,7 +60,7 @@ def dedup_snapshots(bronze: DataFrame) -> DataFrame:
 
     No filtering; NULL keys group together and item ids compare exactly.
     """
-    return first_per_key(bronze, LISTING_KEY, [F.col("ingest_id")])
+    return first_per_key(bronze, LISTING_KEY, ["ingest_id"])
 
 
 def latest_per_listing_key(bronze: DataFrame) -> DataFrame:
@@ -135,9 +135,10 @@ def clean_listings(bronze: DataFrame, columns: Sequence[str] | None = None) -> D
     cleaned = clean_listing_rows(bronze)
     wanted = SILVER_LISTING_COLUMNS if columns is None else [c for c in SILVER_LISTING_COLUMNS if c in set(columns)]
     needed = list(dict.fromkeys([*LISTING_KEY, "loaded_at", "ingest_id", *[c for c in wanted if c not in KEY_COLUMNS]]))
-    picked = first_per_key(
-        cleaned.select(*needed), LISTING_KEY, [F.col("loaded_at"), -F.col("ingest_id")], largest=True
-    )
+    # The smallest ingest_id wins, so it is carried negated: the order then needs no column of its own.
+    carried = cleaned.select(*needed).withColumn("ingest_id", -F.col("ingest_id"))
+    picked = first_per_key(carried, LISTING_KEY, ["loaded_at", "ingest_id"], largest=True)
+    picked = picked.withColumn("ingest_id", -F.col("ingest_id"))
     return picked.select(*[
         KEY_COLUMNS[c]().alias(c) if c in KEY_COLUMNS else c for c in SILVER_LISTING_COLUMNS if c in wanted or c in LISTING_KEY
     ])
@@ -162,7 +163,7 @@ def clean_weather_rows(bronze: DataFrame) -> DataFrame:
 def latest_per_weather_key(rows: DataFrame) -> DataFrame:
     """Current row per (time, city): latest ingestion_timestamp, then greatest file_version."""
     return first_per_key(
-        rows, WEATHER_KEY, [F.col("ingestion_timestamp"), F.col("file_version")], largest=True
+        rows, WEATHER_KEY, ["ingestion_timestamp", "file_version"], largest=True
     )
 
 

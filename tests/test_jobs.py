@@ -7,7 +7,7 @@ import pytest
 from builders import listings, weather
 from pyspark.sql import functions as F
 
-from skymart.functions.stats import consecutive_ids, exact_median
+from skymart.functions.stats import consecutive_ids, exact_median, first_per_key
 from skymart.operators import silver
 from skymart.operators.maintenance import insert_if_absent, merge_by_key, upsert_columns, upsert_table, write_partitioned
 from skymart.plans import serving
@@ -57,6 +57,29 @@ def test_insert_if_absent_twice_adds_nothing(spark):
     assert rows(insert_if_absent(once, batch, ["k"])) == rows(once)
 
 
+def test_insert_if_absent_matches_null_keys(spark):
+    target = spark.createDataFrame([(1, None, "t"), (2, "x", "t")], "k int, c string, v string")
+    batch = spark.createDataFrame([(1, None, "b"), (None, "x", "b"), (2, "x", "b"), (3, "y", "b")], "k int, c string, v string")
+    got = rows(insert_if_absent(target, batch, ["k", "c"]))
+    assert got == [(None, "x", "b"), (1, None, "t"), (2, "x", "t"), (3, "y", "b")]
+
+
+def test_insert_if_absent_joins_on_the_plain_key(spark, capsys):
+    """Rows that are grouped by the key stay where they are for the join."""
+    target = spark.range(5).withColumnRenamed("id", "k").groupBy("k").count()
+    batch = spark.range(9).withColumnRenamed("id", "k").groupBy("k").count()
+    capsys.readouterr()
+    insert_if_absent(target, batch, ["k"]).explain()
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join" in line and "LeftAnti" in line]
+    assert any("coalesce" not in line for line in joins)
+
+
+def test_first_per_key_takes_the_order_by_name(spark):
+    seen = spark.createDataFrame([("a", 1, 5, "x"), ("a", 2, 3, "y"), ("a", 2, 4, "z"), (None, 1, 1, "n")], "k string, t int, i int, v string")
+    assert rows(first_per_key(seen, ["k"], ["t", "i"], largest=True)) == [(None, 1, 1, "n"), ("a", 2, 4, "z")]
+    assert rows(first_per_key(seen, ["k"], ["t", F.col("i")])) == [(None, 1, 1, "n"), ("a", 1, 5, "x")]
+
+
 def test_upsert_table_rewrites_only_touched_partitions(spark, scratch):
     path = os.path.join(scratch, "t")
     day1, day2 = dt.date(2025, 10, 1), dt.date(2025, 10, 2)
